@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.lists import clean_list
@@ -86,7 +86,16 @@ def draft_ids(drafts: DataFrame) -> DataFrame:
     sets = drafts.select(F.array_sort(F.array_distinct(F.filter("allies", lambda x: x.isNotNull()))).alias("allies"),
                          F.array_sort(F.array_distinct(F.filter("enemies", lambda x: x.isNotNull()))).alias("enemies"))
     sets = sets.where((F.size("allies") + F.size("enemies")) > 0).distinct()
-    return sets.withColumn("d1", F.xxhash64("allies", "enemies")).withColumn("d2", F.hash("allies", "enemies"))
+    return sets.withColumn("d1", draft_hash(F.xxhash64)).withColumn("d2", draft_hash(F.hash))
+
+
+def draft_hash(fn) -> Column:
+    """Hash of a set pair that cannot confuse the two lists.
+
+    Spark's array hashes skip empty arrays, so the sizes go in first to keep
+    ``([], [x])`` and ``([x], [])`` apart.
+    """
+    return fn(F.size("allies"), F.col("allies"), F.size("enemies"), F.col("enemies"))
 
 
 def pick_counts_by_draft(rows: DataFrame, drafts: DataFrame) -> DataFrame:

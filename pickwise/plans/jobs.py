@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.operators import counters, drafts, ingest, matches, matchups, picks, store
+from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store
 from pickwise.plans.params import smallest_values
 from pickwise.session import job_dir
 from pickwise.sources import pages as P
@@ -293,9 +293,8 @@ def counter_session_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _combo_rankings(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    lists = drafts.draft_lists(drafts.classify_picks(_t(spark, tables_dir, "pick_log"),
-                                                     _match_catalog(spark, tables_dir), mode))
-    return picks.pick_counts_by_draft(_t(spark, tables_dir, "match_heroes"), lists)
+    classified = drafts.classify_picks(_t(spark, tables_dir, "pick_log"), _match_catalog(spark, tables_dir), mode)
+    return chains.chain_pick_counts(_t(spark, tables_dir, "match_heroes"), classified)
 
 
 def combo_session_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:

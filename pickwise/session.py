@@ -8,6 +8,7 @@ the jobs read it from the session and never invent a machine-local one.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +55,17 @@ def build_session(master: str | None = None, app_name: str = "pickwise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
 
-    Raises when the session names none: a job must not fall back to a local
-    temporary folder, which other executors could not read.
+    Uses ``spark.checkpoint.dir`` or a folder set with ``setCheckpointDir``.  Raises
+    when a cluster session names none: a job must not fall back to a local temporary
+    folder, which other executors could not read.  A local-mode session without one
+    gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the shared disk.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pickwise-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; pass work_dir explicitly or configure "

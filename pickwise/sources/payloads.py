@@ -32,8 +32,8 @@ def distinct_deliveries(payloads: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Start time, result and hero names of each delivery; null where the body lacks them.
 
-    Gives ``(seq, match_id, landed_at, error, is_object, start_time, radiant_win,
-    n_players, hero_names)``.  ``hero_names`` keeps the names exactly as sent, with
+    Gives ``(seq, match_id, landed_at, error, payload, has_payload, is_object,
+    start_time, radiant_win, n_players, hero_names)``.  ``hero_names`` keeps the names exactly as sent, with
     null for an entry without a string ``hero_name``; it is null when ``players`` is
     not a list.  ``match_id`` is the requested id, never the body's.
     """
@@ -41,7 +41,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select("seq", "match_id", "landed_at", "error", "payload", v.alias("v"))
     players = F.try_variant_get(F.col("v"), "$.players", "array<variant>")
     return parsed.select(
-        "seq", "match_id", "landed_at", "error",
+        "seq", "match_id", "landed_at", "error", "payload",
         F.col("payload").isNotNull().alias("has_payload"),
         F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)).alias("is_object"),
         F.when(_vtype(F.col("v"), "$.start_time") == "BIGINT",
