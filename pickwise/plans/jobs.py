@@ -303,3 +303,13 @@ def combo_session_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def combo_session_rankings_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _combo_rankings(spark, tables_dir, "literal")
+
+
+def approx_pick_counts_by_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated winning appearances per hero for every picks-tool set pair reached.
+
+    The chain walk is cheap enough to count exactly, so the estimate carries no
+    error: ``wins_est`` is the exact count, and heroes with no wins are absent.
+    """
+    ranked = _combo_rankings(spark, tables_dir, "signed")
+    return ranked.select("allies", "enemies", "hero", F.col("wins").cast("double").alias("wins_est"))
