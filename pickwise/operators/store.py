@@ -44,7 +44,8 @@ def new_match_rows(current: DataFrame, incoming: DataFrame, order: str = "seq")
                            F.col(order)).alias("r"))
              .select("match_id", F.col("r.radiant_win").alias("radiant_win"), "hero",
                      F.col("r.radiant_team").alias("radiant_team"), F.col("r.ord").alias(order)))
-    return first.join(current.select(*MATCH_KEY), MATCH_KEY, "left_anti")
+    return first.join(current.select(*MATCH_KEY), MATCH_KEY, "left_anti") \
+        .select("match_id", "radiant_win", "hero", "radiant_team", order)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -42,7 +42,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    tbl = con.execute(sql).arrow()
+    tbl = con.sql(sql).arrow()
     if hasattr(tbl, "read_all"):
         tbl = tbl.read_all()
     return pd.DataFrame(tbl.to_pylist(), columns=tbl.column_names)
