@@ -160,7 +160,7 @@ def hero_pair_stats(rows: DataFrame) -> DataFrame:
     final aggregation adds up.  Work per match is a matrix product, and the shuffled
     volume is bounded by tasks x heroes**2 rather than by the number of pairs.
     """
-    clustered = rows.select("match_id", "hero", "radiant_team", "radiant_win").repartition("match_id") \
+    clustered = rows.select("match_id", "hero", "radiant_team", "radiant_win").repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, "match_id") \
         .sortWithinPartitions("match_id")
     partial = clustered.mapInPandas(_pair_partials, PAIR_SCHEMA)
     return partial.groupBy("hero", "other", "together").agg(

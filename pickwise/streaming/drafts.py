@@ -17,7 +17,8 @@ CLASSIFIED_SCHEMA = T.StructType([
 
 
 def pick_lines_stream(spark: SparkSession, source: str, catalog: DataFrame, state_dir: str,
-                      mode: str = "signed", max_files: int | None = None, available_now: bool = True):
+                      mode: str = "signed", max_files: int | None = None, available_now: bool = True,
+                  checkpoint: str | None = None):
     """Classify arriving picks-tool lines and log each ``(session_id, seq)`` once.
 
     The per-session state is the log itself: each session's sets at a line follow
@@ -30,7 +31,7 @@ def pick_lines_stream(spark: SparkSession, source: str, catalog: DataFrame, stat
         append_new(drafts.classify_picks(batch, catalog, mode), log, ["session_id", "seq"], CLASSIFIED_SCHEMA)
 
     return run_until_caught_up(read_stream(spark, source, PICK_LOG, max_files), on_batch,
-                               state_dir + "/checkpoint", available_now)
+                               checkpoint or state_dir + "/checkpoint", available_now)
 
 
 def current_draft_lists(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def current_draft_lists(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def counter_lines_stream(spark: SparkSession, source: str, state_dir: str,
-                         max_files: int | None = None, available_now: bool = True):
+                         max_files: int | None = None, available_now: bool = True,
+                  checkpoint: str | None = None):
     """Log arriving counter-tool lines, each ``(session_id, seq)`` once."""
     log = state_dir + "/lines"
 
@@ -47,7 +49,7 @@ def counter_lines_stream(spark: SparkSession, source: str, state_dir: str,
         append_new(lines, log, ["session_id", "seq"], PICK_LOG)
 
     return run_until_caught_up(read_stream(spark, source, PICK_LOG, max_files), on_batch,
-                               state_dir + "/checkpoint", available_now)
+                               checkpoint or state_dir + "/checkpoint", available_now)
 
 
 def logged_counter_lines(spark: SparkSession, state_dir: str) -> DataFrame:

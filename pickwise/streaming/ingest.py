@@ -25,7 +25,8 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def status_counts_stream(spark: SparkSession, source: str, state_dir: str, as_of: int,
-                         max_files: int | None = None, available_now: bool = True):
+                         max_files: int | None = None, available_now: bool = True,
+                  checkpoint: str | None = None):
     """Keep a log of each delivery's status, each ``seq`` once; see :func:`status_counts`."""
     seen = state_dir + "/seen"
 
@@ -34,7 +35,7 @@ def status_counts_stream(spark: SparkSession, source: str, state_dir: str, as_of
         append_new(classified, seen, ["seq"], SEEN_SCHEMA)
 
     return run_until_caught_up(read_stream(spark, source, MATCH_PAYLOADS, max_files), on_batch,
-                               state_dir + "/checkpoint", available_now)
+                               checkpoint or state_dir + "/checkpoint", available_now)
 
 
 def status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir: str, as_of: int,
-                  max_files: int | None = None, available_now: bool = True):
+                  max_files: int | None = None, available_now: bool = True,
+                  checkpoint: str | None = None):
     """Ingest landed responses continuously into an append-only log of new match rows.
 
     Per micro-batch: deliveries already handled are skipped; parked too-recent ones
@@ -86,7 +88,7 @@ def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir
             classified.unpersist()
 
     return run_until_caught_up(read_stream(spark, source, MATCH_PAYLOADS, max_files), on_batch,
-                               state_dir + "/checkpoint", available_now)
+                               checkpoint or state_dir + "/checkpoint", available_now)
 
 
 def latest_pending(spark: SparkSession, pending_root: str, before: int | None = None) -> DataFrame | None:

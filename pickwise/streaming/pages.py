@@ -20,7 +20,8 @@ ORDER = ["fetched_at", "page_id", "pos"]
 
 
 def matchup_updates_stream(spark: SparkSession, source: str, state_dir: str,
-                           max_files: int | None = None, available_now: bool = True):
+                           max_files: int | None = None, available_now: bool = True,
+                  checkpoint: str | None = None):
     """Log every readable matchup row of arriving pages once, keyed by ``(page_id, pos)``.
 
     The current table is the stored one with the logged rows applied in fetch order
@@ -34,7 +35,7 @@ def matchup_updates_stream(spark: SparkSession, source: str, state_dir: str,
         append_new(rows.select(*UPDATES_SCHEMA.fieldNames()), log, ["page_id", "pos"], UPDATES_SCHEMA)
 
     return run_until_caught_up(read_stream(spark, source, SITE_PAGES, max_files), on_batch,
-                               state_dir + "/checkpoint", available_now)
+                               checkpoint or state_dir + "/checkpoint", available_now)
 
 
 def current_matchups(spark: SparkSession, stored: DataFrame, state_dir: str) -> DataFrame:
