@@ -16,6 +16,8 @@ from pickwise.session import job_dir
 from pickwise.sources import pages as P
 from pickwise.sources import payloads as J
 from pickwise.sources.tables import read_named
+from pickwise.streaming.common import append_new
+from pickwise.streaming.ingest import QUARANTINE_SCHEMA
 
 # The collector's clock for the stored tables: 2026-01-01T00:00:00Z.
 AS_OF = 1767225600
@@ -89,8 +91,11 @@ def refresh_matchups(spark: SparkSession, tables_dir: str, work_dir: str | None
     base = job_dir(spark, "refresh_matchups", work_dir)
     pages = _t(spark, tables_dir, "site_pages")
     catalog = P.index_catalog(pages)
-    rows = P.page_matchup_rows(pages).join(catalog.withColumnRenamed("hero", "name"), "name", "left_semi")
-    matchups.matchup_quarantine(pages, P.page_matchup_rows(pages)).write.parquet(base + "/quarantine")
+    # Extract once: the rows feed both the quarantine and the upsert.
+    P.page_matchup_rows(pages).write.parquet(base + "/page_rows")
+    extracted = spark.read.parquet(base + "/page_rows")
+    matchups.matchup_quarantine(pages, extracted).write.parquet(base + "/quarantine")
+    rows = extracted.join(catalog.withColumnRenamed("hero", "name"), "name", "left_semi")
     merged = store.upsert_matchups(_t(spark, tables_dir, "matchup_scores"), _updates(rows), UPDATE_ORDER)
     store.write_snapshot(merged, base + "/matchups")
     return store.read_matchups(spark, base + "/matchups")
@@ -205,6 +210,22 @@ def payload_redeliveries(spark: SparkSession, tables_dir: str, as_of: int = AS_O
     return ingest.payload_redeliveries(_classified(spark, tables_dir, as_of))
 
 
+def ingest_payloads(spark: SparkSession, payloads: DataFrame, stored: DataFrame, append_path: str,
+                    quarantine_path: str, as_of: int = AS_OF) -> DataFrame:
+    """Validate ``payloads``, quarantine rejects, append only new keys at ``append_path``.
+
+    ``stored`` is the match table as it stands; rows appended earlier at
+    ``append_path`` count as stored, so rerunning on the same input appends nothing.
+    Returns the whole table: stored plus appended rows.
+    """
+    current = stored.unionByName(store.read_match_rows(spark, append_path))
+    classified = J.classify_payloads(payloads, as_of)
+    append_new(ingest.payload_quarantine(classified), quarantine_path, ["seq"], QUARANTINE_SCHEMA)
+    new = store.new_match_rows(current, J.explode_rosters(classified))
+    new.select("match_id", "radiant_win", "hero", "radiant_team").write.mode("append").parquet(append_path)
+    return stored.unionByName(store.read_match_rows(spark, append_path))
+
+
 def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
                    work_dir: str | None = None) -> DataFrame:
     """Validate landed responses, quarantine rejects, append only new keys; return the whole table.
@@ -213,12 +234,8 @@ def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
     the table under the job folder, and the returned table is stored plus appended.
     """
     base = job_dir(spark, "ingest_matches", work_dir)
-    stored = _t(spark, tables_dir, "match_heroes")
-    classified = _classified(spark, tables_dir, as_of)
-    ingest.payload_quarantine(classified).write.parquet(base + "/quarantine")
-    new = store.new_match_rows(stored, J.explode_rosters(classified))
-    new.select("match_id", "radiant_win", "hero", "radiant_team").write.parquet(base + "/appended")
-    return stored.unionByName(store.read_match_rows(spark, base + "/appended"))
+    return ingest_payloads(spark, _t(spark, tables_dir, "match_payloads"), _t(spark, tables_dir, "match_heroes"),
+                           base + "/appended", base + "/quarantine", as_of)
 
 
 def ingested_winning_picks(spark: SparkSession, tables_dir: str, to_counter: list[str] | None = None,

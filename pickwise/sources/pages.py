@@ -31,6 +31,15 @@ def fetched_ok(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's task slots before the regex work.
+
+    A crawl lands as few, large-row files, so a scan yields fewer partitions than
+    there are cores; the extraction costs far more CPU per byte than the shuffle.
+    """
+    return pages.repartition(2 * pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+
+
 def fetch_failed() -> Column:
     return (F.col("http_status") != 200) | F.col("http_status").isNull() | F.col("html").isNull()
 
@@ -56,7 +65,7 @@ def hero_links(pages: DataFrame, marker: str = HERO_MARKER, skip: int = NAV_LINK
     src = fetched_ok(pages)
     if index_only:
         src = src.where(is_index_page())
-    links = src.select(
+    links = spread(src).select(
         "page_id",
         F.filter(H.hrefs(H.strip_non_content(F.col("html"))),
                  lambda h: F.instr(h, marker) > 0).alias("links"))
@@ -94,16 +103,17 @@ def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
     ``truncated`` (the page ends before the row's ``</tr>``), ``short_row`` (fewer
     than three cells), ``bad_number``; null when ``adv`` was read.
     """
-    src = (fetched_ok(pages)
+    src = (spread(fetched_ok(pages).where(matchup_page_name() != ""))
            .select("page_id", "url", "fetched_at", "crawl_id",
                    matchup_page_name().alias("name"),
                    H.strip_non_content(F.col("html")).alias("doc"))
            .where(F.col("name") != ""))
-    trs = F.regexp_extract_all(F.col("doc"), F.lit(H.TR_ROW), 0)
-    tagged = F.transform(trs, lambda r, i: F.struct(
+    src = src.withColumn("trs", F.regexp_extract_all(F.col("doc"), F.lit(H.TR_ROW), 0))
+    n_trs = F.size("trs")
+    tagged = F.transform("trs", lambda r, i: F.struct(
         r.alias("row"),
         F.regexp_extract(r, H.TR_START, 0).alias("start"),
-        ((i == F.size(trs) - 1) & ~r.rlike(H.TR_CLOSED) & F.endswith(F.col("doc"), r)).alias("truncated")))
+        ((i == n_trs - 1) & ~r.rlike(H.TR_CLOSED) & F.endswith(F.col("doc"), r)).alias("truncated")))
     rows = src.select("page_id", "url", "fetched_at", "crawl_id", "name",
                       F.posexplode(F.filter(tagged, lambda s: s["start"].rlike(DATA_LINK))).alias("pos", "tr"))
     cells = F.regexp_extract_all(F.col("tr.row"), F.lit(H.TD_CELL), 1)

@@ -228,3 +228,18 @@ def test_chain_counts_equal_per_draft_counts(spark):
         one = chained.where((F.col("allies") == F.array(*[F.lit(x) for x in r["allies"]]).cast("array<string>"))
                             & (F.col("enemies") == F.array(*[F.lit(x) for x in r["enemies"]]).cast("array<string>")))
         assert [(x["hero"], x["wins"]) for x in one.orderBy("rank").collect()] == want
+
+
+def test_ingest_rerun_appends_nothing(spark, tmp_path):
+    from pickwise.plans.jobs import ingest_payloads
+    stored = spark.createDataFrame([(101, True, "a", True)], MATCH_HEROES)
+    rows = [(1, 101, None, _payload(), None), (2, 102, None, _payload(), None), (3, 103, None, "{oops", None),
+            (4, 102, None, _payload(radiant_win=False), None)]
+    df = spark.createDataFrame(rows, MATCH_PAYLOADS)
+    app, quar = str(tmp_path / "appended"), str(tmp_path / "quarantine")
+    first = ingest_payloads(spark, df, stored, app, quar, as_of=1_000_000)
+    assert first.count() == 1 + 9 + 10
+    assert first.where("match_id = 102").select("radiant_win").distinct().first()[0] is True
+    second = ingest_payloads(spark, df, stored, app, quar, as_of=1_000_000)
+    assert second.count() == first.count()
+    assert spark.read.parquet(quar).count() == 1
