@@ -26,3 +26,16 @@ def data_root():
 @pytest.fixture()
 def work_dir(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_props(spark):
+    from pickwise.sources.tables import MATCH_HEROES, MATCHUP_SCORES
+    m = spark.createDataFrame([("axe", 2.5, "lina"), ("axe", -1.0, "puck"), ("bane", 0.5, "lina"),
+                               ("bane", 1.0, "puck"), ("lina", 4.0, "puck"), ("puck", -4.0, "lina"),
+                               ("zeus", -0.25, "lina"), ("tiny", 9.0, "axe"), ("axe", 0.3, "tiny")], MATCHUP_SCORES)
+    games = [(1, True, "abcde", "fghij"), (2, True, "fbckl", "aghij"),
+             (3, False, "abcde", "fghkl"), (4, False, "ghijk", "abcdl")]
+    rows = [(g, w, h, True) for g, w, r, _ in games for h in r] + \
+           [(g, w, h, False) for g, w, _, d in games for h in d]
+    return {"matchups": m, "rows": spark.createDataFrame(rows, MATCH_HEROES)}
