@@ -1,4 +1,4 @@
-"""Stream sources, idempotent log appends and a run-until-caught-up driver loop."""
+"""Stream sources, idempotent log appends and a run-until-caught-up loop."""
 
 from __future__ import annotations
 

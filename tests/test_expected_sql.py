@@ -2,7 +2,7 @@
 
 import pytest
 
-from pickwise.plans import jobs, reference_sql, streams
+from pickwise.plans import jobs, expected_sql, streams
 from tests.compare import assert_same, duck
 
 STREAMED = {"payload_status_stream", "ingest_matches_stream", "pick_drafts_stream"}
@@ -11,7 +11,7 @@ HEAVY = {"combo_session_rankings", "combo_session_rankings_literal", "hero_pair_
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.statements()))
+@pytest.mark.parametrize("name", sorted(expected_sql.statements()))
 def test_job_matches_duckdb(spark, data_root, work_dir, name, folder):
     if name in HEAVY:
         # The plain statements of these run slowly in DuckDB; check them on the smallest copy.
@@ -22,4 +22,4 @@ def test_job_matches_duckdb(spark, data_root, work_dir, name, folder):
     fn = getattr(streams if name in STREAMED else jobs, name)
     kwargs = {"work_dir": work_dir} if "work_dir" in fn.__code__.co_varnames else {}
     got = fn(spark, tables, **kwargs)
-    assert_same(got, duck(tables, reference_sql.statements()[name]))
+    assert_same(got, duck(tables, expected_sql.statements()[name]))
