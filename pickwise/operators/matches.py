@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pickwise.session import ship_package
+
 def won():
     """The row's side won."""
     return F.col("radiant_win") == F.col("radiant_team")
@@ -160,6 +162,7 @@ def hero_pair_stats(rows: DataFrame) -> DataFrame:
     final aggregation adds up.  Work per match is a matrix product, and the shuffled
     volume is bounded by tasks x heroes**2 rather than by the number of pairs.
     """
+    ship_package(rows.sparkSession)
     clustered = rows.select("match_id", "hero", "radiant_team", "radiant_win").repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, "match_id") \
         .sortWithinPartitions("match_id")
     partial = clustered.mapInPandas(_pair_partials, PAIR_SCHEMA)

@@ -82,3 +82,30 @@ def job_dir(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of stored table ``name`` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Per-partition Python stages refer to functions of this package; when it is not
+    installed where the workers run, they could not unpickle them.  The package is
+    zipped on the driver and handed to ``addPyFile``, which Spark itself copies to
+    every executor (the zip is code, not data, so a driver-local folder is right).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="pickwise-code-"), "pickwise.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
