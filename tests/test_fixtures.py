@@ -243,3 +243,32 @@ def test_ingest_rerun_appends_nothing(spark, tmp_path):
     second = ingest_payloads(spark, df, stored, app, quar, as_of=1_000_000)
     assert second.count() == first.count()
     assert spark.read.parquet(quar).count() == 1
+
+
+def test_crawl_summary_quarantine_and_changes(spark):
+    import datetime as dt
+    from pickwise.operators import matchups as MU
+    t0 = dt.datetime(2025, 6, 1)
+    nav = "".join(f'<a href="/heroes/nav-{i}">n</a>' for i in range(10))
+    index = nav + '<a href="/heroes/axe">A</a><a href="/heroes/lina">L</a><a href="/heroes/bane">B</a>'
+    axe = ('<table><tr data-link-to="/heroes/lina"><td></td><td>L</td><td>3.00%</td></tr>'
+           '<tr data-link-to="/heroes/puck"><td></td><td>P</td><td>n/a</td></tr>'
+           '<tr data-link-to="/heroes/zeus"><td></td><td>Z</td><td>-1.5%</td></tr></table>')
+    pages = spark.createDataFrame([
+        (1, 1, "https://s.example/heroes", t0, 200, index),
+        (2, 1, "https://s.example/heroes/axe/matchups", t0, 200, axe),
+        (3, 1, "https://s.example/heroes/lina/matchups", t0, 503, None),
+        (4, 2, "https://s.example/heroes", t0, 503, None),
+        (5, 2, "https://s.example/heroes/axe/matchups", t0, 200, axe)], SITE_PAGES)
+    summary = {r["crawl_id"]: tuple(r)[1:] for r in MU.crawl_summary(pages).collect()}
+    assert summary == {1: (3, 1, 1, 1, 2, 1, 3, 2), 2: (2, 1, 1, 1, 2, 1, 0, 0)}
+    quarantine = sorted((r["page_id"], r["pos"], r["reason"])
+                        for r in MU.matchup_quarantine(pages, P.page_matchup_rows(pages)).collect())
+    assert quarantine == [(2, 1, "bad_number"), (3, None, "fetch_failed"), (4, None, "fetch_failed"),
+                          (5, 1, "bad_number")]
+    before = spark.createDataFrame([("axe", 3.0, "lina"), ("bane", 1.0, "axe")], MATCHUP_SCORES)
+    rows = P.page_matchup_rows(pages).where("error is null").select("name", "adv", "other", "fetched_at",
+                                                                     "page_id", "pos")
+    after = store.upsert_matchups(before, rows, ["fetched_at", "page_id", "pos"])
+    changes = sorted(tuple(r) for r in MU.matchup_score_changes(before, after).collect())
+    assert changes == [("axe", "zeus", None, -1.5, "added")]
