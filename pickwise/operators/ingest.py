@@ -14,8 +14,14 @@ def payload_quarantine(classified: DataFrame) -> DataFrame:
 
 
 def payload_status_daily(classified: DataFrame) -> DataFrame:
-    """``(day, status, payloads)``: deliveries per UTC landing day and status."""
-    return (classified.groupBy(F.to_date("landed_at").alias("day"), "status")
+    """``(day, status, payloads)``: deliveries per UTC landing day and status.
+
+    ``to_date`` reads a timestamp in the session time zone, so the instant is first
+    shifted to show its UTC wall-clock time in that zone.
+    """
+    tz = classified.sparkSession.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp("landed_at", tz))
+    return (classified.groupBy(day.alias("day"), "status")
             .agg(F.count_distinct("seq").alias("payloads")))
 
 

@@ -272,3 +272,18 @@ def test_crawl_summary_quarantine_and_changes(spark):
     after = store.upsert_matchups(before, rows, ["fetched_at", "page_id", "pos"])
     changes = sorted(tuple(r) for r in MU.matchup_score_changes(before, after).collect())
     assert changes == [("axe", "zeus", None, -1.5, "added")]
+
+
+def test_status_days_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+    rows = [(1, 101, dt.datetime(2025, 12, 1, 23, 30, tzinfo=dt.timezone.utc), None, "match not found"),
+            (2, 102, dt.datetime(2025, 12, 2, 0, 30, tzinfo=dt.timezone.utc), None, "match not found")]
+    df = spark.createDataFrame(rows, MATCH_PAYLOADS)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((str(r["day"]), r["payloads"]) for r in
+                     ingest.payload_status_daily(J.classify_payloads(df, as_of=1_000_000)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2025-12-01", 1), ("2025-12-02", 1)]
