@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.llm import quality, simhash
+from pickwise.llm import decontaminate, line_dedup, piece_codec, quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 50 words or more that stood earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines_cut")
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return piece_codec.tokenize(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    return decontaminate.contamination_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
