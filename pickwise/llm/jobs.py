@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, line_dedup, piece_codec, quality, simhash
+from pickwise.llm import decontaminate, line_dedup, piece_codec, quality, simhash, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,14 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     return decontaminate.contamination_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product, on 1/64 steps."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", top_k.whole_numbers(F.col("embedding")).alias("v"))
+    return top_k.exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, "vec_id", "v", 20).withColumnRenamed("query_vec_id", "query_id")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it comes back from a WARC archive without repeated payloads."""
+    return warc.archive_pages(_table(spark, tables_dir, "pages"))
