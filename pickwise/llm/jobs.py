@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, line_dedup, piece_codec, quality, simhash, top_k, warc
+from pickwise.llm import decontaminate, line_dedup, personal_data, piece_codec, quality, simhash, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as it comes back from a WARC archive without repeated payloads."""
     return warc.archive_pages(_table(spark, tables_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: e-mail and IP addresses, cards, phones and other identifiers."""
+    return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
