@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, line_dedup, personal_data, piece_codec, quality, simhash, top_k, warc
+from pickwise.llm import decontaminate, line_dedup, main_text, personal_data, piece_codec, quality, simhash, top_k, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: e-mail and IP addresses, cards, phones and other identifiers."""
     return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, notices and the like."""
+    pages = _table(spark, tables_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.extract_main_text(pages).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
