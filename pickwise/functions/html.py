@@ -8,21 +8,18 @@ handled the way a browser would handle them.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Comments, scripts and styles hide tag-like text from a real parser; drop them first.
-NON_CONTENT = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)|<style\b[^>]*>.*?(?:</style\s*>|$)"
-
-# Named character references decoded by name; numeric ones (&#NN; and &#xHH;) are
-# decoded by rule.  Names are the common HTML ones seen in statistics pages.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "minus": "−", "ndash": "–", "mdash": "—", "hellip": "…",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”",
-    "middot": "·", "times": "×", "deg": "°", "percnt": "%", "plus": "+",
-    "comma": ",", "period": ".", "colon": ":", "excl": "!", "num": "#",
-}
+NON_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)"
+
+# Every named character reference of HTML, as a JSON object; numeric ones (&#NN; and &#xHH;)
+# are decoded by rule.
+NAMED_ENTITIES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
 
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
 
@@ -42,8 +39,7 @@ def _decode_one(ent: Column) -> Column:
     valid = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
     from_code = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(F.lit(0xFFFD))), 8, "0")),
                          "UTF-32")
-    named = F.element_at(F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))]),
-                         inner)
+    named = F.element_at(F.from_json(F.lit(NAMED_ENTITIES), "map<string,string>"), inner)
     return F.when(is_hex | is_dec, from_code).otherwise(F.coalesce(named, ent))
 
 
@@ -65,32 +61,29 @@ def strip_tags(fragment: Column) -> Column:
     return F.regexp_replace(fragment, r"<[^>]*>?", "")
 
 
-def quoted_attr(tag: Column, attr: str) -> Column:
-    """Value of ``attr`` (either quote style) in a start tag, entities decoded; null when absent."""
-    pat = r"(?is)\s" + attr + r"""\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+def attribute(tag: Column, attr: str) -> Column:
+    """Value of ``attr`` (quoted or not) in a start tag, entities decoded; null when absent."""
+    pat = r"(?is)\s" + attr + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
     present = tag.rlike(pat)
-    value = F.concat(F.regexp_extract(tag, pat, 1), F.regexp_extract(tag, pat, 2))
+    value = F.concat(*(F.regexp_extract(tag, pat, i) for i in (1, 2, 3)))
     return F.when(present, decode_entities(value))
 
 
-# A complete <a ...> start tag carrying a quoted href.
-A_WITH_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)')[^>]*>"""
+# A complete <a ...> start tag carrying an href.
+A_WITH_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))[^>]*>"""
 
 
 def hrefs(html: Column) -> Column:
     """The href values of all complete ``<a>`` start tags, in document order."""
-    return F.transform(
-        F.zip_with(F.regexp_extract_all(html, F.lit(A_WITH_HREF), 1),
-                   F.regexp_extract_all(html, F.lit(A_WITH_HREF), 2),
-                   lambda a, b: F.concat(a, b)),
-        decode_entities)
+    values = F.arrays_zip(*(F.regexp_extract_all(html, F.lit(A_WITH_HREF), i).alias(f"v{i}") for i in (1, 2, 3)))
+    return F.transform(values, lambda v: decode_entities(F.concat(v.v1, v.v2, v.v3)))
 
 
 # One table row: a complete <tr ...> start tag, then its body up to </tr>.  A following
 # <tr start tag, </tbody> or </table> ends it implicitly; the end of the document ends
 # it as a truncated row.
-TR_ROW = r"(?is)<tr(?:\s[^>]*)?>.*?(?:</tr\s*>|(?=<tr[\s>]|</tbody|</table)|$)"
+TR_ROW = r"(?is)<tr(?:\s[^>]*)?>.*?(?:</tr\s*>|(?=<tr[\s>]|</tbody|</table)|\z)"
 TR_START = r"(?is)^<tr(?:\s[^>]*)?>"
-TR_CLOSED = r"(?is)</tr\s*>$"
+TR_CLOSED = r"(?is)</tr\s*>\z"
 # A cell's content runs to </td>, the next <td, the row end or the end of the row text.
-TD_CELL = r"(?is)<td(?:\s[^>]*)?>(.*?)(?=</td\s*>|<td[\s>]|</tr\s*>|$)"
+TD_CELL = r"(?is)<td(?:\s[^>]*)?>(.*?)(?=</td\s*>|<td[\s>]|</tr\s*>|\z)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store
 from pickwise.plans.params import smallest_values
-from pickwise.session import job_dir
+from pickwise.session import job_dir, state_dir
 from pickwise.sources import pages as P
 from pickwise.sources import payloads as J
 from pickwise.sources.tables import read_named
@@ -231,9 +231,10 @@ def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
     """Validate landed responses, quarantine rejects, append only new keys; return the whole table.
 
     The stored table is read, never rewritten: new rows go to an appended part of
-    the table under the job folder, and the returned table is stored plus appended.
+    the table under ``work_dir``, and the returned table is stored plus appended.  A later run with
+    the same ``work_dir`` continues there and appends only what is new by then.
     """
-    base = job_dir(spark, "ingest_matches", work_dir)
+    base = state_dir(spark, "ingest_matches", work_dir)
     return ingest_payloads(spark, _t(spark, tables_dir, "match_payloads"), _t(spark, tables_dir, "match_heroes"),
                            base + "/appended", base + "/quarantine", as_of)
 

@@ -1,7 +1,8 @@
 """Streaming jobs over one folder of stored tables, each run until caught up.
 
 The stored table file is read as a file stream (a landing folder works the same way);
-state, logs and checkpoints go to a fresh folder under the shared work folder.  Each
+state, logs and checkpoints stay under ``work_dir``, where the next run resumes; without one, a
+run starts anew in a fresh folder of the shared work folder.  Each
 job returns the current result computed from its logs.
 """
 
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from pickwise.operators import counters
 from pickwise.operators import drafts as D
 from pickwise.plans.jobs import AS_OF, _match_catalog, _site_catalog, _t
-from pickwise.session import job_dir
-from pickwise.session import table_path
+from pickwise.session import state_dir, table_path
 from pickwise.streaming import drafts as SD
 from pickwise.streaming import ingest as SI
 from pickwise.streaming import pages as SP
@@ -22,33 +22,34 @@ from pickwise.streaming import pages as SP
 
 def payload_status_stream(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
                           work_dir: str | None = None) -> DataFrame:
-    state = job_dir(spark, "payload_status_stream", work_dir)
+    state = state_dir(spark, "payload_status_stream", work_dir)
     SI.status_counts_stream(spark, table_path(tables_dir, "match_payloads"), state, as_of)
     return SI.status_counts(spark, state)
 
 
 def ingest_matches_stream(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
                           work_dir: str | None = None) -> DataFrame:
-    state = job_dir(spark, "ingest_matches_stream", work_dir)
+    state = state_dir(spark, "ingest_matches_stream", work_dir)
     stored = _t(spark, tables_dir, "match_heroes")
+    SI.retry_pending(spark, stored, state, as_of)
     SI.ingest_stream(spark, table_path(tables_dir, "match_payloads"), stored, state, as_of)
     return SI.ingested_table(spark, stored, state)
 
 
 def matchup_updates_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    state = job_dir(spark, "matchup_updates_stream", work_dir)
+    state = state_dir(spark, "matchup_updates_stream", work_dir)
     SP.matchup_updates_stream(spark, table_path(tables_dir, "site_pages"), state)
     return SP.current_matchups(spark, _t(spark, tables_dir, "matchup_scores"), state)
 
 
 def pick_drafts_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    state = job_dir(spark, "pick_drafts_stream", work_dir)
+    state = state_dir(spark, "pick_drafts_stream", work_dir)
     SD.pick_lines_stream(spark, table_path(tables_dir, "pick_log"), _match_catalog(spark, tables_dir), state)
     return SD.current_draft_lists(spark, state)
 
 
 def top_counters_stream(spark: SparkSession, tables_dir: str, k: int = 3, work_dir: str | None = None) -> DataFrame:
-    state = job_dir(spark, "top_counters_stream", work_dir)
+    state = state_dir(spark, "top_counters_stream", work_dir)
     SD.counter_lines_stream(spark, table_path(tables_dir, "pick_log"), state)
     rounds = D.draft_rounds(SD.logged_counter_lines(spark, state), _site_catalog(spark, tables_dir)) \
         .where(F.size("enemies") > 0).withColumn("eset", F.array_sort(F.array_distinct("enemies")))

@@ -79,6 +79,14 @@ def job_dir(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
     return f"{base}/pickwise/{name}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
+    """The folder that job ``name`` keeps between runs: the same one for the same ``work_dir``.
+
+    Without ``work_dir`` it is a fresh folder, so the job starts anew.
+    """
+    return f"{work_dir.rstrip('/')}/pickwise/{name}" if work_dir else job_dir(spark, name)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of stored table ``name`` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -23,7 +23,7 @@ URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 
 # An advantage cell, less its last character: optional sign, digits, optional fraction.
 ADV_NUMBER = r"^[\s\x{00A0}]*([+-]?[0-9]+(?:\.[0-9]+)?)[\s\x{00A0}]*$"
-DATA_LINK = r"""(?is)\sdata-link-to\s*=\s*(?:"[^"]*"|'[^']*')"""
+DATA_LINK = r"""(?is)\sdata-link-to\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 
 def fetched_ok(pages: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
     per page.  ``adv`` is the third cell's text (nested tags' text included, entities
     decoded) less its last character, read as a plain decimal number, so ``2.57%``
     reads 2.57 and a bare ``25`` reads 2.  ``error``, checked in this order:
-    ``truncated`` (the page ends before the row's ``</tr>``), ``short_row`` (fewer
+    ``truncated`` (no ``</tr>`` closes the row), ``short_row`` (fewer
     than three cells), ``bad_number``; null when ``adv`` was read.
     """
     src = (spread(fetched_ok(pages).where(matchup_page_name() != ""))
@@ -109,11 +109,10 @@ def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
                    H.strip_non_content(F.col("html")).alias("doc"))
            .where(F.col("name") != ""))
     src = src.withColumn("trs", F.regexp_extract_all(F.col("doc"), F.lit(H.TR_ROW), 0))
-    n_trs = F.size("trs")
-    tagged = F.transform("trs", lambda r, i: F.struct(
+    tagged = F.transform("trs", lambda r: F.struct(
         r.alias("row"),
         F.regexp_extract(r, H.TR_START, 0).alias("start"),
-        ((i == n_trs - 1) & ~r.rlike(H.TR_CLOSED) & F.endswith(F.col("doc"), r)).alias("truncated")))
+        (~r.rlike(H.TR_CLOSED)).alias("truncated")))
     rows = src.select("page_id", "url", "fetched_at", "crawl_id", "name",
                       F.posexplode(F.filter(tagged, lambda s: s["start"].rlike(DATA_LINK))).alias("pos", "tr"))
     cells = F.regexp_extract_all(F.col("tr.row"), F.lit(H.TD_CELL), 1)
@@ -130,7 +129,7 @@ def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
                 "page_id",
                 F.col("pos").cast("int").alias("pos"),
                 "name",
-                F.replace(H.quoted_attr(F.col("tr.start"), "data-link-to"), F.lit(marker), F.lit("")).alias("other"),
+                F.replace(H.attribute(F.col("tr.start"), "data-link-to"), F.lit(marker), F.lit("")).alias("other"),
                 F.when(F.col("error").isNull(),
                        F.regexp_extract(F.col("cut"), ADV_NUMBER, 1).cast("double")).alias("adv"),
                 "error", "fetched_at", "crawl_id", "url"))

@@ -37,7 +37,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     null for an entry without a string ``hero_name``; it is null when ``players`` is
     not a list.  ``match_id`` is the requested id, never the body's.
     """
-    v = F.try_parse_json(F.col("payload"))
+    # The last of repeated keys counts, as in most JSON readers.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As the only element of a list, a body followed by anything else doesn't parse.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull()
+    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
     parsed = payloads.select("seq", "match_id", "landed_at", "error", "payload", v.alias("v"))
     players = F.try_variant_get(F.col("v"), "$.players", "array<variant>")
     return parsed.select(
@@ -70,8 +75,9 @@ def status_of(as_of: int, min_age_s: int = MIN_AGE_S) -> Column:
 def classify_payloads(payloads: DataFrame, as_of: int, min_age_s: int = MIN_AGE_S,
                       dedupe: bool = True) -> DataFrame:
     """Every delivery with its validation ``status`` and the parsed fields."""
-    src = distinct_deliveries(payloads) if dedupe else payloads
-    return parse_payloads(src).withColumn("status", status_of(as_of, min_age_s))
+    parsed = parse_payloads(payloads).withColumn("status", status_of(as_of, min_age_s))
+    # Bodies are parsed where they are read; only the narrow fields are shuffled.
+    return distinct_deliveries(parsed.drop("payload")) if dedupe else parsed
 
 
 def settled_matches(parsed: DataFrame, as_of: int, min_age_s: int = MIN_AGE_S) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +47,44 @@ def status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
             .groupBy("status").agg(F.count(F.lit(1)).alias("payloads")))
 
 
+def _handle(spark: SparkSession, deliveries: DataFrame, stored: DataFrame, state_dir: str, as_of: int,
+            pending_name: str) -> None:
+    """Append the new rows of ``deliveries``, park too-recent ones and log the rest."""
+    appended = state_dir + "/appended"
+    classified = J.classify_payloads(deliveries, as_of, dedupe=False).persist()
+    try:
+        rows = J.explode_rosters(classified)
+        cand = store.new_match_rows(stored, rows)
+        if _exists(spark, appended):
+            have = read_table(spark, appended, APPENDED_SCHEMA).select(
+                "match_id", "hero", F.col("seq").alias("have_seq"))
+            cand = cand.join(have, ["match_id", "hero"], "left").where(
+                F.col("have_seq").isNull() | (F.col("seq") < F.col("have_seq"))).drop("have_seq")
+            cand = cand.dropDuplicates(["match_id", "hero", "seq"])
+        cand.select(*APPENDED_SCHEMA.fieldNames()).write.mode("append").parquet(appended)
+        (classified.where(F.col("status") == "too_recent")
+         .select(*MATCH_PAYLOADS.fieldNames())
+         .write.mode("overwrite").parquet(f"{state_dir}/pending/batch={pending_name}"))
+        rejected = classified.where(~F.col("status").isin("ok", "too_recent")) \
+            .select("seq", "match_id", "landed_at", "status", "error")
+        append_new(rejected, state_dir + "/quarantine", ["seq"], QUARANTINE_SCHEMA)
+        append_new(classified.where(F.col("status") != "too_recent").select("seq", "status"),
+                   state_dir + "/handled", ["seq"], SEEN_SCHEMA)
+    finally:
+        classified.unpersist()
+
+
+def retry_pending(spark: SparkSession, stored: DataFrame, state_dir: str, as_of: int) -> None:
+    """Ingest parked deliveries that have settled by ``as_of``, without waiting for new ones."""
+    pending = latest_pending(spark, state_dir + "/pending")
+    if pending is None:
+        return
+    # Sorts behind the snapshot that it replaces and before the next batch's.
+    batch = max(re.findall(r"batch=(\d+)", " ".join(pending.inputFiles())), default=None)
+    if batch is not None:
+        _handle(spark, pending, stored, state_dir, as_of, f"{batch}.{time.time_ns()}")
+
+
 def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir: str, as_of: int,
                   max_files: int | None = None, available_now: bool = True,
                   checkpoint: str | None = None):
@@ -55,37 +96,14 @@ def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir
     table (one snapshot per batch id, rewritten when the batch replays); other
     rejects go to the quarantine log.  A bad payload is just a status.
     """
-    appended, pending_root = state_dir + "/appended", state_dir + "/pending"
-    quarantine, done = state_dir + "/quarantine", state_dir + "/handled"
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         inp = batch.dropDuplicates(["seq"])
-        if _exists(spark, done):
-            inp = inp.join(read_table(spark, done, SEEN_SCHEMA).select("seq"), "seq", "left_anti")
-        prev = latest_pending(spark, pending_root, before=batch_id)
+        if _exists(spark, state_dir + "/handled"):
+            inp = inp.join(read_table(spark, state_dir + "/handled", SEEN_SCHEMA).select("seq"), "seq", "left_anti")
+        prev = latest_pending(spark, state_dir + "/pending", before=batch_id)
         if prev is not None:
             inp = inp.unionByName(prev).dropDuplicates(["seq"])
-        classified = J.classify_payloads(inp, as_of, dedupe=False).persist()
-        try:
-            rows = J.explode_rosters(classified)
-            cand = store.new_match_rows(stored, rows)
-            if _exists(spark, appended):
-                have = read_table(spark, appended, APPENDED_SCHEMA).select(
-                    "match_id", "hero", F.col("seq").alias("have_seq"))
-                cand = cand.join(have, ["match_id", "hero"], "left").where(
-                    F.col("have_seq").isNull() | (F.col("seq") < F.col("have_seq"))).drop("have_seq")
-                cand = cand.dropDuplicates(["match_id", "hero", "seq"])
-            cand.select(*APPENDED_SCHEMA.fieldNames()).write.mode("append").parquet(appended)
-            (classified.where(F.col("status") == "too_recent")
-             .select(*MATCH_PAYLOADS.fieldNames())
-             .write.mode("overwrite").parquet(f"{pending_root}/batch={batch_id:012d}"))
-            rejected = classified.where(~F.col("status").isin("ok", "too_recent")) \
-                .select("seq", "match_id", "landed_at", "status", "error")
-            append_new(rejected, quarantine, ["seq"], QUARANTINE_SCHEMA)
-            append_new(classified.where(F.col("status") != "too_recent").select("seq", "status"),
-                       done, ["seq"], SEEN_SCHEMA)
-        finally:
-            classified.unpersist()
+        _handle(spark, inp, stored, state_dir, as_of, f"{batch_id:012d}")
 
     return run_until_caught_up(read_stream(spark, source, MATCH_PAYLOADS, max_files), on_batch,
                                checkpoint or state_dir + "/checkpoint", available_now)
@@ -102,7 +120,7 @@ def latest_pending(spark: SparkSession, pending_root: str, before: int | None =
     names = [n for n in names if n.startswith("batch=")
              and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{pending_root}/{n}/_SUCCESS"))]
     if before is not None:
-        names = [n for n in names if int(n.split("=")[1]) < before]
+        names = [n for n in names if int(n.split("=")[1].split(".")[0]) < before]
     if not names:
         return None
     return spark.read.schema(MATCH_PAYLOADS).parquet(f"{pending_root}/{names[-1]}")
