@@ -3,6 +3,7 @@
 Each job returns a DataFrame.  Jobs that write (refreshes, ingests, quarantines) put
 their output under a fresh folder below ``work_dir``, or below the session's
 ``spark.checkpoint.dir`` when none is given, and never write over their inputs.
+Jobs with an ``as_of`` (epoch seconds) judge the age of matches by it, or by the current time.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pickwise.sources.tables import read_named
 from pickwise.streaming.common import append_new
 from pickwise.streaming.ingest import QUARANTINE_SCHEMA
 
-# The collector's clock for the stored tables: 2026-01-01T00:00:00Z.
-AS_OF = 1767225600
-
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_named(spark, tables_dir, name)
@@ -172,7 +170,7 @@ def next_match_ids(spark: SparkSession, tables_dir: str, n: int = 1000, seed: in
 
 # ---------------------------------------------------------------- landed payloads
 
-def _classified(spark: SparkSession, tables_dir: str, as_of: int) -> DataFrame:
+def _classified(spark: SparkSession, tables_dir: str, as_of: int | None) -> DataFrame:
     return J.classify_payloads(_t(spark, tables_dir, "match_payloads"), as_of)
 
 
@@ -181,37 +179,37 @@ def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("seq", "match_id", "start_time", "radiant_win", "n_players", "hero_names")
 
 
-def classify_payloads(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def classify_payloads(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return _classified(spark, tables_dir, as_of).select("seq", "match_id", "status")
 
 
-def settled_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def settled_matches(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     parsed = J.parse_payloads(J.distinct_deliveries(_t(spark, tables_dir, "match_payloads")))
     return J.settled_matches(parsed, as_of)
 
 
-def explode_rosters(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def explode_rosters(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return J.explode_rosters(_classified(spark, tables_dir, as_of))
 
 
-def walk_until_recent(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def walk_until_recent(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return ingest.walk_until_recent(_classified(spark, tables_dir, as_of), _t(spark, tables_dir, "match_heroes"))
 
 
-def payload_quarantine(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def payload_quarantine(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return ingest.payload_quarantine(_classified(spark, tables_dir, as_of))
 
 
-def payload_status_daily(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def payload_status_daily(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return ingest.payload_status_daily(_classified(spark, tables_dir, as_of))
 
 
-def payload_redeliveries(spark: SparkSession, tables_dir: str, as_of: int = AS_OF) -> DataFrame:
+def payload_redeliveries(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     return ingest.payload_redeliveries(_classified(spark, tables_dir, as_of))
 
 
 def ingest_payloads(spark: SparkSession, payloads: DataFrame, stored: DataFrame, append_path: str,
-                    quarantine_path: str, as_of: int = AS_OF) -> DataFrame:
+                    quarantine_path: str, as_of: int | None = None) -> DataFrame:
     """Validate ``payloads``, quarantine rejects, append only new keys at ``append_path``.
 
     ``stored`` is the match table as it stands; rows appended earlier at
@@ -226,7 +224,7 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, stored: DataFrame,
     return stored.unionByName(store.read_match_rows(spark, append_path))
 
 
-def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
+def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int | None = None,
                    work_dir: str | None = None) -> DataFrame:
     """Validate landed responses, quarantine rejects, append only new keys; return the whole table.
 
@@ -240,7 +238,7 @@ def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
 
 
 def ingested_winning_picks(spark: SparkSession, tables_dir: str, to_counter: list[str] | None = None,
-                           to_combo: list[str] | None = None, as_of: int = AS_OF,
+                           to_combo: list[str] | None = None, as_of: int | None = None,
                            work_dir: str | None = None) -> DataFrame:
     rows = ingest_matches(spark, tables_dir, as_of, work_dir)
     if to_counter is None or to_combo is None:

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from pickwise.operators import counters
 from pickwise.operators import drafts as D
-from pickwise.plans.jobs import AS_OF, _match_catalog, _site_catalog, _t
+from pickwise.plans.jobs import _match_catalog, _site_catalog, _t
 from pickwise.session import state_dir, table_path
 from pickwise.streaming import drafts as SD
 from pickwise.streaming import ingest as SI
 from pickwise.streaming import pages as SP
 
 
-def payload_status_stream(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
+def payload_status_stream(spark: SparkSession, tables_dir: str, as_of: int | None = None,
                           work_dir: str | None = None) -> DataFrame:
     state = state_dir(spark, "payload_status_stream", work_dir)
     SI.status_counts_stream(spark, table_path(tables_dir, "match_payloads"), state, as_of)
     return SI.status_counts(spark, state)
 
 
-def ingest_matches_stream(spark: SparkSession, tables_dir: str, as_of: int = AS_OF,
+def ingest_matches_stream(spark: SparkSession, tables_dir: str, as_of: int | None = None,
                           work_dir: str | None = None) -> DataFrame:
     state = state_dir(spark, "ingest_matches_stream", work_dir)
     stored = _t(spark, tables_dir, "match_heroes")

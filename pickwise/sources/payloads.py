@@ -7,6 +7,8 @@ than a lenient cast.  Malformed bodies parse to null and never stop a job.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ STATUSES = ["fetch_error", "malformed", "too_recent", "missing_hero_name",
 ROSTER_SIZE = 10
 
 
+def clock(as_of: int | None) -> int:
+    """``as_of`` in epoch seconds, or the current time."""
+    return int(time.time()) if as_of is None else as_of
+
+
 def _vtype(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
@@ -59,8 +66,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ).withColumn("n_players", F.when(F.col("hero_names").isNotNull(), F.col("n_players")).cast("int"))
 
 
-def status_of(as_of: int, min_age_s: int = MIN_AGE_S) -> Column:
+def status_of(as_of: int | None, min_age_s: int = MIN_AGE_S) -> Column:
     """The first failing check of a parsed delivery, or ``ok``."""
+    as_of = clock(as_of)
     no_payload = F.col("error").isNotNull() | ~F.col("has_payload")
     return (F.when(no_payload, F.lit("fetch_error"))
             .when(~F.col("is_object") | F.col("start_time").isNull(), F.lit("malformed"))
@@ -72,7 +80,7 @@ def status_of(as_of: int, min_age_s: int = MIN_AGE_S) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def classify_payloads(payloads: DataFrame, as_of: int, min_age_s: int = MIN_AGE_S,
+def classify_payloads(payloads: DataFrame, as_of: int | None, min_age_s: int = MIN_AGE_S,
                       dedupe: bool = True) -> DataFrame:
     """Every delivery with its validation ``status`` and the parsed fields."""
     parsed = parse_payloads(payloads).withColumn("status", status_of(as_of, min_age_s))
@@ -80,8 +88,9 @@ def classify_payloads(payloads: DataFrame, as_of: int, min_age_s: int = MIN_AGE_
     return distinct_deliveries(parsed.drop("payload")) if dedupe else parsed
 
 
-def settled_matches(parsed: DataFrame, as_of: int, min_age_s: int = MIN_AGE_S) -> DataFrame:
+def settled_matches(parsed: DataFrame, as_of: int | None, min_age_s: int = MIN_AGE_S) -> DataFrame:
     """Deliveries whose integer ``start_time`` is at least ``min_age_s`` before ``as_of``."""
+    as_of = clock(as_of)
     age = F.try_subtract(F.lit(as_of), F.col("start_time"))
     return (parsed.where(F.col("is_object") & (F.col("start_time") <= F.lit(as_of - min_age_s)))
             .select("seq", "match_id", "start_time", age.cast("long").alias("age_s")))

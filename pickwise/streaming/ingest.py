@@ -27,7 +27,7 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def status_counts_stream(spark: SparkSession, source: str, state_dir: str, as_of: int,
+def status_counts_stream(spark: SparkSession, source: str, state_dir: str, as_of: int | None,
                          max_files: int | None = None, available_now: bool = True,
                   checkpoint: str | None = None):
     """Keep a log of each delivery's status, each ``seq`` once; see :func:`status_counts`."""
@@ -47,7 +47,7 @@ def status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
             .groupBy("status").agg(F.count(F.lit(1)).alias("payloads")))
 
 
-def _handle(spark: SparkSession, deliveries: DataFrame, stored: DataFrame, state_dir: str, as_of: int,
+def _handle(spark: SparkSession, deliveries: DataFrame, stored: DataFrame, state_dir: str, as_of: int | None,
             pending_name: str) -> None:
     """Append the new rows of ``deliveries``, park too-recent ones and log the rest."""
     appended = state_dir + "/appended"
@@ -74,7 +74,7 @@ def _handle(spark: SparkSession, deliveries: DataFrame, stored: DataFrame, state
         classified.unpersist()
 
 
-def retry_pending(spark: SparkSession, stored: DataFrame, state_dir: str, as_of: int) -> None:
+def retry_pending(spark: SparkSession, stored: DataFrame, state_dir: str, as_of: int | None) -> None:
     """Ingest parked deliveries that have settled by ``as_of``, without waiting for new ones."""
     pending = latest_pending(spark, state_dir + "/pending")
     if pending is None:
@@ -85,7 +85,7 @@ def retry_pending(spark: SparkSession, stored: DataFrame, state_dir: str, as_of:
         _handle(spark, pending, stored, state_dir, as_of, f"{batch}.{time.time_ns()}")
 
 
-def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir: str, as_of: int,
+def ingest_stream(spark: SparkSession, source: str, stored: DataFrame, state_dir: str, as_of: int | None,
                   max_files: int | None = None, available_now: bool = True,
                   checkpoint: str | None = None):
     """Ingest landed responses continuously into an append-only log of new match rows.

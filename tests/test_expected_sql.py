@@ -3,7 +3,7 @@
 import pytest
 
 from pickwise.plans import jobs, expected_sql, streams
-from tests.compare import assert_same, duck
+from tests.compare import AS_OF, assert_same, duck
 
 STREAMED = {"payload_status_stream", "ingest_matches_stream", "pick_drafts_stream"}
 HEAVY = {"combo_session_rankings", "combo_session_rankings_literal", "hero_pair_stats",
@@ -20,6 +20,7 @@ def test_job_matches_duckdb(spark, data_root, work_dir, name, folder):
         folder = "sf0.001"
     tables = f"{data_root}/{folder}"
     fn = getattr(streams if name in STREAMED else jobs, name)
-    kwargs = {"work_dir": work_dir} if "work_dir" in fn.__code__.co_varnames else {}
+    given = {"work_dir": work_dir, "as_of": AS_OF}
+    kwargs = {k: v for k, v in given.items() if k in fn.__code__.co_varnames}
     got = fn(spark, tables, **kwargs)
     assert_same(got, duck(tables, expected_sql.statements()[name]))

@@ -11,7 +11,7 @@ from pickwise.sources.tables import read_named
 from pickwise.streaming import drafts as SD
 from pickwise.streaming import ingest as SI
 from pickwise.streaming import pages as SP
-from tests.compare import assert_same, spark_rows
+from tests.compare import AS_OF, assert_same, spark_rows
 
 
 def _land(df, landing, key, parts, reverse=True):
@@ -42,16 +42,16 @@ def test_ingest_stream_restart_and_replay(spark, data_root, tmp_path):
     staged = _land(read_named(spark, tables, "match_payloads"), str(tmp_path / "staged"), "seq", 4)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     _feed(landing, staged, 2)
-    SI.ingest_stream(spark, landing, stored, state, jobs.AS_OF, max_files=1)
+    SI.ingest_stream(spark, landing, stored, state, AS_OF, max_files=1)
     _feed(landing, staged, 4)
-    SI.ingest_stream(spark, landing, stored, state, jobs.AS_OF, max_files=1)
-    want = spark_rows(jobs.ingest_matches(spark, tables, work_dir=str(tmp_path / "batch")))
+    SI.ingest_stream(spark, landing, stored, state, AS_OF, max_files=1)
+    want = spark_rows(jobs.ingest_matches(spark, tables, AS_OF, work_dir=str(tmp_path / "batch")))
     assert_same(SI.ingested_table(spark, stored, state), want)
     # A replay of every file under a new checkpoint adds nothing.
-    SI.ingest_stream(spark, landing, stored, state, jobs.AS_OF, max_files=2, checkpoint=str(tmp_path / "ck2"))
+    SI.ingest_stream(spark, landing, stored, state, AS_OF, max_files=2, checkpoint=str(tmp_path / "ck2"))
     assert_same(SI.ingested_table(spark, stored, state), want)
     pending = SI.latest_pending(spark, state + "/pending")
-    n_recent = jobs.classify_payloads(spark, tables).where("status = 'too_recent'").count()
+    n_recent = jobs.classify_payloads(spark, tables, AS_OF).where("status = 'too_recent'").count()
     assert pending is not None and pending.count() == n_recent
 
 
@@ -60,9 +60,9 @@ def test_status_stream_counts_each_seq_once(spark, data_root, tmp_path):
     staged = _land(read_named(spark, tables, "match_payloads"), str(tmp_path / "staged"), "seq", 3)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     _feed(landing, staged, 3)
-    SI.status_counts_stream(spark, landing, state, jobs.AS_OF, max_files=1)
-    SI.status_counts_stream(spark, landing, state, jobs.AS_OF, checkpoint=str(tmp_path / "ck2"))
-    want = jobs.classify_payloads(spark, tables).groupBy("status").agg(F.count(F.lit(1)).alias("payloads"))
+    SI.status_counts_stream(spark, landing, state, AS_OF, max_files=1)
+    SI.status_counts_stream(spark, landing, state, AS_OF, checkpoint=str(tmp_path / "ck2"))
+    want = jobs.classify_payloads(spark, tables, AS_OF).groupBy("status").agg(F.count(F.lit(1)).alias("payloads"))
     assert_same(SI.status_counts(spark, state), spark_rows(want))
 
 
