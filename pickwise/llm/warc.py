@@ -2,7 +2,8 @@
 
 Reading plans one partition per archive file.  Filters on ``record_type`` and ``record_id`` reach the
 reader: it parses a record's headers first and jumps over the content of records that can't pass.
-With the option ``payload=false`` no content is read at all.
+With the option ``payload=false`` no content is read at all.  Payloads are compressed one by one, headers
+aren't, so what is jumped over is never decompressed.  Digests and sizes are those of the plain payload.
 
 Writing puts one file per task under a hidden name and renames it when the whole write has succeeded,
 so repeated or failed tasks leave nothing that a reader would see.
@@ -11,6 +12,7 @@ so repeated or failed tasks leave nothing that a reader would see.
 from __future__ import annotations
 
 import datetime
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -47,11 +49,12 @@ class Written(WriterCommitMessage):
 
 
 def _record(row: dict, date: str) -> bytes:
-    """One record; a revisit keeps the HTTP headers of its response but not the payload."""
+    """One record; a revisit keeps HTTP headers with the payload's size but not the payload."""
     payload = row["payload"] or b""
     size = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Length: {size}\r\n\r\n".encode()
-    content = http + (b"" if row["record_type"] == "revisit" else payload)
+    body = b"" if row["record_type"] == "revisit" else gzip.compress(payload, 1, mtime=0)
+    content = (f"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Length: {len(body)}\r\n"
+               f"X-Decoded-Length: {size}\r\n\r\n").encode() + body
     headers = ["WARC/1.1", f"WARC-Type: {row['record_type']}", f"WARC-Record-ID: <{row['record_id']}>", f"WARC-Date: {date}",
                f"WARC-Payload-Digest: sha256:{row['payload_digest'] or hashlib.sha256(payload).hexdigest()}",
                "Content-Type: application/http;msgtype=response", f"Content-Length: {len(content)}"]
@@ -96,8 +99,7 @@ class WarcReader(DataSourceReader):
         where, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
         with where.open_input_file(partition.path) as raw:
-            stream = pa.PythonFile(raw, "r") if not hasattr(raw, "readline") else raw
-            stream = _Buffered(stream)
+            stream = _Buffered(raw)
             while headers := _headers(stream):
                 left = int(headers["content-length"])
                 named = {"record_id": headers["warc-record-id"].strip("<>"), "record_type": headers["warc-type"]}
@@ -108,10 +110,12 @@ class WarcReader(DataSourceReader):
                     payload = None
                     if self.payload and named["record_type"] == "response":
                         payload, left = stream.read(left), 0
+                        if http.get("content-encoding") == "gzip":
+                            payload = gzip.decompress(payload)
                         held += len(payload)
                     rows.append(named | {
                         "target_uri": headers.get("warc-target-uri"), "refers_to": headers.get("warc-refers-to", "").strip("<>") or None,
-                        "payload_bytes": int(http["content-length"]),
+                        "payload_bytes": int(http.get("x-decoded-length", http["content-length"])),
                         "payload_digest": headers["warc-payload-digest"].removeprefix("sha256:"), "payload": payload})
                 stream.skip(left + 4)
                 if held >= _BATCH_BYTES or len(rows) >= 10_000:
