@@ -251,6 +251,36 @@ SELECT allies, enemies, hero, wins,
 COMBO_SESSION_RANKINGS_SQL = "WITH " + _PICKS + _COMBO.format(lists=_LISTS.format(src="signed"))
 COMBO_SESSION_RANKINGS_LITERAL_SQL = "WITH " + _PICKS + _COMBO.format(lists=_LISTS.format(src="literal"))
 
+HERO_ADVANTAGE_VS_RESULTS_SQL = """
+WITH g AS (
+  SELECT a.hero AS ha, b.hero AS hb, count(*) AS games, count(*) FILTER (a.radiant_win = a.radiant_team) AS wins
+  FROM match_heroes a JOIN match_heroes b ON a.match_id = b.match_id AND a.radiant_team <> b.radiant_team AND a.hero <> b.hero
+  GROUP BY ALL),
+j AS (
+  SELECT m.name, m.other, m.adv, x.hero AS ha, y.hero AS hb, coalesce(g.games, 0) AS games, coalesce(g.wins, 0) AS wins
+  FROM matchup_scores m LEFT JOIN hero_name_map x ON x.slug = m.name LEFT JOIN hero_name_map y ON y.slug = m.other
+  LEFT JOIN g ON g.ha = x.hero AND g.hb = y.hero)
+SELECT name, other, adv, games, wins, CASE WHEN games > 0 THEN wins / games END AS win_rate,
+       CASE WHEN ha IS NULL OR hb IS NULL THEN 'unmapped' WHEN games = 0 THEN 'unplayed'
+            WHEN ((adv > 0 AND 2 * wins < games) OR (adv < 0 AND 2 * wins > games))
+                 AND (2 * wins - games) * (2 * wins - games) > 4 * games THEN 'contradicted'
+            ELSE 'consistent' END AS verdict
+FROM j
+"""
+
+WEEKLY_META_SHIFT_SQL = f"""
+WITH {_CLASSIFIED},
+m AS (SELECT DISTINCT ON (match_id) * FROM c WHERE status = 'ok' ORDER BY match_id, seq),
+k AS (SELECT *, CAST(date_trunc('week', make_timestamp(start_time * 1000000)) AS DATE) AS week,
+             list_transform(hero_names, lambda h: lower(h)) AS heroes FROM m),
+e AS (SELECT week, heroes, radiant_win, unnest(list_distinct(heroes)) AS hero FROM k),
+r AS (SELECT week, hero, count(*) AS games,
+             count(*) FILTER (radiant_win = list_contains(heroes[1:5], hero)) AS wins FROM e GROUP BY ALL),
+t AS (SELECT r.*, games / (SELECT count(*) FROM k WHERE k.week = r.week) AS pick_rate, wins / games AS win_rate FROM r)
+SELECT t.*, t.pick_rate - b.pick_rate AS pick_rate_change, t.win_rate - b.win_rate AS win_rate_change
+FROM t LEFT JOIN t b ON b.hero = t.hero AND b.week = t.week - 7
+"""
+
 
 def statements() -> dict[str, str]:
     """Job name to DuckDB statement."""
@@ -277,6 +307,8 @@ def statements() -> dict[str, str]:
         "payload_status_stream": PAYLOAD_STATUS_COUNTS_SQL,
         "payload_redeliveries": PAYLOAD_REDELIVERIES_SQL,
         "walk_until_recent": WALK_UNTIL_RECENT_SQL,
+        "hero_advantage_vs_results": HERO_ADVANTAGE_VS_RESULTS_SQL,
+        "weekly_meta_shift": WEEKLY_META_SHIFT_SQL,
         "ingest_matches": INGEST_MATCHES_SQL,
         "ingest_matches_stream": INGEST_MATCHES_SQL,
         "ingested_winning_picks": INGESTED_WINNING_PICKS_SQL,

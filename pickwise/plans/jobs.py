@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store
+from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store, trends
 from pickwise.plans.params import smallest_values
 from pickwise.session import job_dir, state_dir
 from pickwise.sources import pages as P
@@ -329,3 +329,15 @@ def approx_pick_counts_by_draft(spark: SparkSession, tables_dir: str) -> DataFra
     """
     ranked = _combo_rankings(spark, tables_dir, "signed")
     return ranked.select("allies", "enemies", "hero", F.col("wins").cast("double").alias("wins_est"))
+
+
+# ---------------------------------------------------------------- trends
+
+def hero_advantage_vs_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored site advantages next to the same pairs' results, to flag stale or wrong scores."""
+    return trends.advantage_vs_results(*(_t(spark, tables_dir, t) for t in ("matchup_scores", "hero_name_map", "match_heroes")))
+
+
+def weekly_meta_shift(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
+    """How often heroes are picked and win in landed matches, by week, to follow the current meta."""
+    return trends.weekly_meta_shift(_classified(spark, tables_dir, as_of))

@@ -53,12 +53,19 @@ PICK_LOG = T.StructType([
     T.StructField("typed_at", T.TimestampType()),
 ])
 
+# Site slugs and the match API's names of the same heroes.
+HERO_NAME_MAP = T.StructType([
+    T.StructField("slug", T.StringType()),
+    T.StructField("hero", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "matchup_scores": MATCHUP_SCORES,
     "match_heroes": MATCH_HEROES,
     "match_payloads": MATCH_PAYLOADS,
     "site_pages": SITE_PAGES,
     "pick_log": PICK_LOG,
+    "hero_name_map": HERO_NAME_MAP,
 }
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 # The clock of the stored tables: 2026-01-01T00:00:00Z.
 AS_OF = 1767225600
 
-TABLES = ["match_heroes", "match_payloads", "site_pages", "pick_log", "matchup_scores"]
+TABLES = ["match_heroes", "match_payloads", "site_pages", "pick_log", "matchup_scores", "hero_name_map"]
 
 
 def _norm(v):
