@@ -99,8 +99,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, key: str, vector: str
     q, c = (t.select(F.col(key).cast("long").alias("k"), F.col(vector).cast("array<double>").alias("v")).where(whole)
             for t in (queries, candidates))
     q_parts, c_parts = max(1, -(-q.count() // QUERIES_A_TASK)), max(1, -(-c.count() // CANDIDATES_A_TASK))
-    left = _blocks(q, q_parts).withColumnRenamed("part", "qp").withColumn("cp", F.explode(F.sequence(F.lit(0), F.lit(c_parts - 1))))
-    right = _blocks(c, c_parts).withColumnRenamed("part", "cp").withColumn("qp", F.explode(F.sequence(F.lit(0), F.lit(q_parts - 1))))
+    left = _blocks(q, q_parts).withColumnRenamed("part", "qp").withColumn("cp", F.explode(F.sequence(F.lit(0), F.lit(c_parts - 1)).cast("array<bigint>")))
+    right = _blocks(c, c_parts).withColumnRenamed("part", "cp").withColumn("qp", F.explode(F.sequence(F.lit(0), F.lit(q_parts - 1)).cast("array<bigint>")))
 
     def meet(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         names = ["query_id", "k", "score"]
@@ -111,7 +111,8 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, key: str, vector: str
         at, found, score = search(keys, vectors, list(_read(candidates, width)), k)
         return pa.table([pa.array(keys[at]), pa.array(found), pa.array([int(s) for s in score], pa.int64())], names)
 
-    found = (left.groupBy("qp", "cp").cogroup(right.groupBy(F.col("qp").cast("long"), F.col("cp").cast("long")))
+    # Both sides number their parts with longs: keys of different types would be dealt to different tasks.
+    found = (left.groupBy("qp", "cp").cogroup(right.groupBy("qp", "cp"))
              .applyInArrow(meet, "query_id long, k long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "k"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)

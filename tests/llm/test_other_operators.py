@@ -18,9 +18,12 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     rows += [(i, rows[3][1]) for i in range(400, 430)]  # ties
     rows += [(900, None), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6)]
     table = spark.createDataFrame(rows, "id long, x array<float>").select("id", top_k.whole_numbers(F.col("x")).alias("v"))
+    # Merged partitions would hide groups that were dealt to different ones.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     got = {}
     for r in top_k.exact_top_k(table.where("id % 20 = 0"), table, "id", "v", 20).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.id, r.score))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     whole = {i: np.floor(64 * np.float32(x).astype(float)).astype(int) for i, x in rows[:430]}
     assert set(got) == {i for i in whole if i % 20 == 0}
     for q, found in got.items():
