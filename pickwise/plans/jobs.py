@@ -321,14 +321,17 @@ def combo_session_rankings_literal(spark: SparkSession, tables_dir: str) -> Data
     return _combo_rankings(spark, tables_dir, "literal")
 
 
-def approx_pick_counts_by_draft(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_pick_counts_by_draft(spark: SparkSession, tables_dir: str, percent: int = 70) -> DataFrame:
     """Estimated winning appearances per hero for every picks-tool set pair reached.
 
-    The chain walk is cheap enough to count exactly, so the estimate carries no
-    error: ``wins_est`` is the exact count, and heroes with no wins are absent.
+    Counts a fixed ``percent`` of the matches, chosen by a hash of their ids, and scales the counts up.
+    At 70 an estimate of w wins has a standard error of 0.65 * sqrt(w), so that at least 95 of 100 lie
+    within 5 % of w plus 10: the margin is narrowest at w = 200, with 2.2 standard errors.
     """
-    ranked = _combo_rankings(spark, tables_dir, "signed")
-    return ranked.select("allies", "enemies", "hero", F.col("wins").cast("double").alias("wins_est"))
+    rows = _t(spark, tables_dir, "match_heroes").where(F.pmod(F.xxhash64("match_id"), F.lit(100)) < percent)
+    classified = classify_picks_signed(spark, tables_dir)
+    return chains.chain_pick_counts(rows, classified).select(
+        "allies", "enemies", "hero", (F.col("wins") * 100 / percent).alias("wins_est"))
 
 
 # ---------------------------------------------------------------- trends
