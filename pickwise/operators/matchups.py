@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.sources import pages as P
@@ -73,3 +73,19 @@ def crawl_summary(pages: DataFrame) -> DataFrame:
     cols = ["pages", "failed", "index_pages", "matchup_pages", "rows_ok", "rows_flagged",
             "heroes_listed", "heroes_missing"]
     return out.select("crawl_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def matchup_score_history(before: DataFrame, updates: DataFrame) -> DataFrame:
+    """``(name, other, adv, valid_from, valid_to)``: every value that each pair's advantage has had.
+
+    A stored value has no ``valid_from``, a current one no ``valid_to``.  Of updates fetched at one time the last
+    counts; an update that repeats the value so far changes nothing.
+    """
+    pair = ["name", "other"]
+    last = (updates.groupBy(*pair, "fetched_at").agg(F.max_by("adv", F.struct("page_id", "pos")).alias("adv"))
+            .select(*pair, "adv", F.col("fetched_at").alias("valid_from")))
+    values = before.select(*pair, "adv", F.lit(None).cast("timestamp").alias("valid_from")).unionByName(last)
+    in_time = Window.partitionBy(*pair).orderBy(F.col("valid_from").asc_nulls_first())
+    return (values.withColumn("held", F.lag("adv").over(in_time))
+            .where(~F.col("adv").eqNullSafe(F.col("held")))
+            .select(*pair, "adv", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.operators.matches import hero_pair_stats
+from pickwise.session import job_dir
 from pickwise.sources.payloads import explode_rosters
 
 
@@ -31,6 +32,49 @@ def advantage_vs_results(matchups: DataFrame, names: DataFrame, rows: DataFrame)
                          verdict.alias("verdict"))
 
 
+def match_edges(matchups: DataFrame, names: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(match_id, radiant_win, edge)`` of every match whose rows agree on the result.
+
+    ``edge`` is the first side's summed site advantage less the second side's.  Missing scores add nothing.
+    """
+    hero = {side: names.select(F.col("slug").alias(slug), F.col("hero").alias(side))
+            for side, slug in (("a", "name"), ("b", "other"))}
+    scores = matchups.join(hero["a"], "name").join(hero["b"], "other")
+    # For either hero on the first side; one row per pair of heroes, whatever the number of matches.
+    leads = (scores.select("a", "b", "adv").union(scores.select("b", "a", -F.col("adv")))
+             .groupBy("a", "b").agg(F.sum("adv").alias("lead")))
+    sides = rows.groupBy("match_id").agg(
+        F.min("radiant_win").alias("radiant_win"), F.max("radiant_win").alias("other_result"),
+        F.collect_list(F.when(F.col("radiant_team"), F.col("hero"))).alias("first"),
+        F.collect_list(F.when(~F.col("radiant_team"), F.col("hero"))).alias("second"))
+    return (sides.where("radiant_win = other_result")
+            .select("match_id", "radiant_win", "second", F.explode_outer("first").alias("a"))
+            .select("match_id", "radiant_win", "a", F.explode_outer("second").alias("b"))
+            .join(leads, ["a", "b"], "left").groupBy("match_id", "radiant_win")
+            .agg(F.coalesce(F.sum("lead"), F.lit(0.0)).alias("edge")))
+
+
+def win_rate_by_edge(edges: DataFrame, parts: int = 10) -> DataFrame:
+    """Share of first-side wins in equal parts of the matches, from the smallest edge to the greatest.
+
+    Places are counted within ranges of the order and then moved by the sizes of the ranges before.
+    """
+    spark = edges.sparkSession
+    path = job_dir(spark, "match_edges")
+    order = [F.round("edge", 6), F.col("match_id")]
+    edges.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).write.parquet(path)
+    edges = spark.read.parquet(path)
+    sizes = edges.groupBy("range").agg(F.count("*").alias("size"))
+    starts = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("start"),
+                          F.sum("size").over(Window.partitionBy()).alias("total"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    won = F.count_if("radiant_win")
+    return (edges.join(starts, "range").withColumn("decile", (F.floor(place * parts / F.col("total")) + 1).cast("int"))
+            .groupBy("decile").agg(F.count("*").alias("matches"), won.alias("first_side_wins"),
+                                   (won / F.count("*")).alias("win_rate"),
+                                   F.min("edge").alias("min_edge"), F.max("edge").alias("max_edge")))
+
+
 def _monday(epoch_s: Column) -> Column:
     """Monday of the UTC week, whatever the session's time zone."""
     day = F.floor(epoch_s / 86_400).cast("int")

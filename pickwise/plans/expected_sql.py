@@ -282,6 +282,22 @@ FROM t LEFT JOIN t b ON b.hero = t.hero AND b.week = t.week - 7
 """
 
 
+# Edges are rounded in the order only, as sums of doubles differ in their last digits.
+SITE_ADVANTAGE_BACKTEST_SQL = """
+WITH m AS (SELECT match_id, min(radiant_win) AS won FROM match_heroes GROUP BY 1 HAVING min(radiant_win) = max(radiant_win)),
+s AS (SELECT a.hero AS a, b.hero AS b, adv
+      FROM matchup_scores x JOIN hero_name_map a ON a.slug = x.name JOIN hero_name_map b ON b.slug = x.other),
+p AS (SELECT h.match_id, CASE WHEN h.radiant_team THEN adv ELSE -adv END AS adv
+      FROM match_heroes h JOIN match_heroes o ON o.match_id = h.match_id AND o.radiant_team <> h.radiant_team
+      JOIN s ON s.a = h.hero AND s.b = o.hero),
+e AS (SELECT m.match_id, any_value(won) AS won, coalesce(sum(adv), 0) AS edge FROM m LEFT JOIN p USING (match_id) GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY round(edge, 6), match_id) - 1 AS place, count(*) OVER () AS n FROM e)
+SELECT CAST(10 * place // n + 1 AS INTEGER) AS decile, count(*) AS matches, count(*) FILTER (won) AS first_side_wins,
+       avg(CAST(won AS INTEGER)) AS win_rate, min(edge) AS min_edge, max(edge) AS max_edge
+FROM r GROUP BY 1
+"""
+
+
 def statements() -> dict[str, str]:
     """Job name to DuckDB statement."""
     return {
@@ -308,6 +324,7 @@ def statements() -> dict[str, str]:
         "payload_redeliveries": PAYLOAD_REDELIVERIES_SQL,
         "walk_until_recent": WALK_UNTIL_RECENT_SQL,
         "hero_advantage_vs_results": HERO_ADVANTAGE_VS_RESULTS_SQL,
+        "site_advantage_backtest": SITE_ADVANTAGE_BACKTEST_SQL,
         "weekly_meta_shift": WEEKLY_META_SHIFT_SQL,
         "ingest_matches": INGEST_MATCHES_SQL,
         "ingest_matches_stream": INGEST_MATCHES_SQL,

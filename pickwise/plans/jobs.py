@@ -8,6 +8,8 @@ Jobs with an ``as_of`` (epoch seconds) judge the age of matches by it, or by the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +115,12 @@ def matchup_score_changes(spark: SparkSession, tables_dir: str, work_dir: str |
     return matchups.matchup_score_changes(_t(spark, tables_dir, "matchup_scores"), after)
 
 
+def matchup_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of every stored advantage over all crawls, to read the table as of any date."""
+    updates = _updates(P.page_matchup_rows(_t(spark, tables_dir, "site_pages")))
+    return matchups.matchup_score_history(_t(spark, tables_dir, "matchup_scores"), updates)
+
+
 # ---------------------------------------------------------------- stored matches
 
 def winning_picks(spark: SparkSession, tables_dir: str, to_counter: list[str] | None = None,
@@ -237,6 +245,25 @@ def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int | None = Non
                            base + "/appended", base + "/quarantine", as_of)
 
 
+def retry_pending_matches(spark: SparkSession, tables_dir: str, clocks: list[int],
+                          work_dir: str | None = None) -> DataFrame:
+    """Ingest the landed responses at each of the ``clocks``, and list the rows that each run adds to the table.
+
+    Responses that are too recent for one run stay pending, and only those are judged again by the next.  Each
+    run appends to its own folder, so that a job started again with the same ``work_dir`` adds nothing.
+    """
+    base = state_dir(spark, "retry_pending_matches", work_dir)
+    table, landed = (_t(spark, tables_dir, name) for name in ("match_heroes", "match_payloads"))
+    added = []
+    for run, as_of in enumerate(clocks, 1):
+        path = f"{base}/appended/{run}"
+        table = ingest_payloads(spark, landed, table, path, f"{base}/quarantine/{run}", as_of)
+        added.append(store.read_match_rows(spark, path).select(F.lit(run).alias("run"), "*"))
+        pending = spark.read.parquet(f"{base}/quarantine/{run}").where("status = 'too_recent'")
+        landed = landed.join(pending.select("seq"), "seq", "left_semi")
+    return reduce(DataFrame.unionByName, added).select("run", "match_id", "radiant_win", "hero", "radiant_team")
+
+
 def ingested_winning_picks(spark: SparkSession, tables_dir: str, to_counter: list[str] | None = None,
                            to_combo: list[str] | None = None, as_of: int | None = None,
                            work_dir: str | None = None) -> DataFrame:
@@ -344,3 +371,9 @@ def hero_advantage_vs_results(spark: SparkSession, tables_dir: str) -> DataFrame
 def weekly_meta_shift(spark: SparkSession, tables_dir: str, as_of: int | None = None) -> DataFrame:
     """How often heroes are picked and win in landed matches, by week, to follow the current meta."""
     return trends.weekly_meta_shift(_classified(spark, tables_dir, as_of))
+
+
+def site_advantage_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the side with the greater summed site advantage wins more stored matches."""
+    edges = trends.match_edges(*(_t(spark, tables_dir, t) for t in ("matchup_scores", "hero_name_map", "match_heroes")))
+    return trends.win_rate_by_edge(edges)
