@@ -4,8 +4,10 @@
 2. Every rule match, and every other token that looks like an identifier (ten or more ASCII letters and
    digits, some of each), is an instance.  The word before it and the word behind it are its
    lexical patterns.
-3. A pattern is trusted by the share of its instances that are trusted, an instance by its patterns;
-   rule matches are always trusted.  A few rounds over this graph spread trust from the seeds.
+3. An instance is trusted if it is a rule match or stands in a trusted pattern.  A pattern is trusted if
+   most of its instances are, counting only those that another pattern or a rule says something about.
+   Trust spreads from the rule matches until no pattern joins the trusted ones.  They only ever grow in
+   number, and a pattern can't raise its own share, so long chains don't make ordinary tokens trusted.
 4. Tokens that a trusted pattern surrounds are reported as kind ``id``.
 
 Rule matches are always reported.  Null and empty texts hold nothing.
@@ -27,9 +29,8 @@ from pickwise.session import ship_package
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "id")
-#: Passes over the graph, the least trust of a pattern that finds new identifiers, and the number of
-#: different instances it must have.
-ROUNDS, TRUSTED, SUPPORT = 3, 0.6, 3
+#: The least trust of a pattern that finds new identifiers, and the number of different instances it must have.
+TRUSTED, SUPPORT = 0.6, 3
 
 _DIGIT = re.compile(r"[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -113,19 +114,28 @@ def _scan(text: Column) -> Column:
 
 def trusted_patterns(instances: DataFrame) -> DataFrame:
     """Patterns that surround trusted instances; ``instances`` has pattern, instance and seed."""
-    graph = stored(instances.groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-                   .withColumn("trust", F.col("seed")), "patterns")
-    for _ in range(ROUNDS):
-        patterns = graph.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("of_pattern"), F.count("*").alias("n"))
-        scored = graph.join(patterns, "pattern")
-        doubt = F.exp(F.sum(F.log(1 - F.when(F.col("n") >= SUPPORT, F.col("of_pattern")).otherwise(0))))
-        values = scored.groupBy("instance").agg((1 - doubt).alias("of_instance"))
-        after = stored(scored.join(values, "instance").select(
-            "pattern", "instance", "seed", F.greatest("seed", "of_instance").alias("trust")), "patterns")
-        remove_stored(graph)
-        graph = after
-    return (graph.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("trust"), F.count("*").alias("n"))
-            .where((F.col("trust") >= TRUSTED) & (F.col("n") >= SUPPORT)).select("pattern"))
+    pairs = stored(instances.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "patterns")
+    common = pairs.groupBy("pattern").count().where(F.col("count") >= SUPPORT).select("pattern")
+    graph = pairs.join(common, "pattern", "left_semi")
+    # An instance with one pattern only is no evidence for it, unless a rule matches.
+    values = graph.groupBy("instance").agg(F.max("seed").alias("known_seed"), (F.count("*") > 1).alias("linked"))
+    graph = stored(graph.join(values, "instance").select("pattern", "instance", F.col("known_seed").alias("seed"), "linked"), "patterns")
+    remove_stored(pairs)
+    trusted, size = None, 0
+    while True:
+        sure = F.col("seed")
+        marked = graph
+        if trusted is not None:
+            found = graph.join(trusted, "pattern", "left_semi").select("instance", F.lit(True).alias("found")).distinct()
+            marked, sure = graph.join(found, "instance", "left"), sure | F.col("found").isNotNull()
+        after = stored(marked.groupBy("pattern").agg((F.count_if(sure) / (F.count_if(sure | F.col("linked")) + 1)).alias("trust"))
+                       .where(F.col("trust") >= TRUSTED).select("pattern"), "patterns")
+        if trusted is not None:
+            remove_stored(trusted)
+        trusted, before, size = after, size, after.count()
+        if size == before:  # the set only grows, so it is the same one
+            remove_stored(graph)
+            return trusted
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

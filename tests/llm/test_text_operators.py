@@ -184,6 +184,17 @@ def test_personal_data_is_discovered_by_its_surroundings(spark):
     assert got[50] == "id:16:28" and got[51] == got[52] == got[53] == "" and got[3].startswith("email:16:")
 
 
+def test_trust_spreads_to_the_end_but_not_to_ordinary_tokens(spark):
+    # A made-up graph: each pattern shares values with the next one, only the first has seeds, and years mostly stand where none does.
+    rows, shared = [("s0", f"seed{i}", True) for i in range(62)], [40, 25, 15, 9, 5]
+    for i, n in enumerate(shared):
+        rows += [(f"s{i + j}", f"v{i}-{k}", False) for j in (0, 1) for k in range(n)]
+    rows += [(p, f"year{i}", False) for i in range(200) for p in ("in", f"behind{i % 9}")]
+    rows += [(f"behind{i}", f"seed{i}", True) for i in range(9)]
+    got = personal_data.trusted_patterns(spark.createDataFrame(rows, "pattern string, instance string, seed boolean")).collect()
+    assert {r.pattern for r in got} == {f"s{i}" for i in range(6)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
