@@ -1,9 +1,9 @@
 """Find personal data: fixed rules first, then identifiers that stand where known ones stand.
 
 1. Rules find e-mail addresses, IP addresses, payment cards and phone numbers.
-2. Every rule match, and every other token that looks like an identifier (ten or more ASCII letters and
-   digits, some of each), is an instance.  The word before it and the word behind it are its
-   lexical patterns.
+2. Every rule match, and every other token that holds a digit, is an instance, whatever its length.
+   Hyphens join the parts of a token; so do single dots, slashes, colons, underscores and spaces between
+   parts with digits.  The word before it and the word behind it are its lexical patterns.
 3. An instance is trusted if it is a rule match or stands in a trusted pattern.  A pattern is trusted if
    most of its instances are, counting only those that another pattern or a rule says something about.
    Trust spreads from the rule matches until no pattern joins the trusted ones.  They only ever grow in
@@ -16,9 +16,7 @@ Rule matches are always reported.  Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,7 +36,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{10,}")
+_PART = re.compile(r"[^\W_]++(?:-[^\W_]++)*+")
+#: Longer parts are tokens of their own when a space stands between them.
+_SPACED = 8
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -74,14 +74,30 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _tokens(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Tokens with a digit between two places of ``text``."""
+    first = last = end = -1  # the token so far, and its last part
+    for match in _PART.finditer(text, start, stop):
+        if not _DIGIT.search(match[0]):
+            continue
+        at = match.start()
+        mark = text[end] if first >= 0 and at == end + 1 else ""
+        if not (mark and mark in "./:_" or mark == " " and max(end - last, match.end() - at) <= _SPACED):
+            if first >= 0:
+                yield first, end
+            first = at
+        last, end = at, match.end()
+    if first >= 0:
+        yield first, end
+
+
 def _instances(text: str, rules: list[tuple[int, int, int]]) -> list[dict]:
-    """Rule matches and identifier-like tokens with the words around them."""
-    out, spans = [], [(a, b, True) for a, _, b in rules]
-    ends = list(accumulate((end for _, _, end in rules), max))  # how far the rule matches up to each one reach
-    for match in _TOKEN.finditer(text) if _DIGIT.search(text) else ():
-        before = bisect_left(rules, (match.end(),))
-        if not before or ends[before - 1] <= match.start():
-            spans.append((match.start(), match.end(), False))
+    """Rule matches and the tokens with digits between them, with the words around them."""
+    out, spans, at = [], [(a, b, True) for a, _, b in rules], 0
+    if _DIGIT.search(text):
+        for start, _, end in [*rules, (len(text), 0, len(text))]:
+            spans += [(a, b, False) for a, b in _tokens(text, at, start)] if at < start else []
+            at = max(at, end)
     for start, end, seed in spans:
         before = _WORD.findall(text[max(0, start - 40):start])
         behind = _WORD.search(text[end:end + 40])

@@ -184,6 +184,16 @@ def test_personal_data_is_discovered_by_its_surroundings(spark):
     assert got[50] == "id:16:28" and got[51] == got[52] == got[53] == "" and got[3].startswith("email:16:")
 
 
+def test_identifiers_of_any_form_are_discovered(spark):
+    # Made-up addresses and numbers.
+    codes = ["123-45-6789", "C01X00T47", "1234567890", "12 34 56 78", "AB-123456", "12.345.678/9"]
+    rows = [(i, f"please write to u{i}@mail.example.com today") for i in range(20)]
+    rows += [(50 + i, f"please write to {code} today") for i, code in enumerate(codes)] + [(90 + i, f"since {1990 + i} of") for i in range(9)]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[50 + i] for i in range(len(codes))] == [f"id:16:{16 + len(code)}" for code in codes]
+    assert {got[90 + i] for i in range(9)} == {""}
+
+
 def test_trust_spreads_to_the_end_but_not_to_ordinary_tokens(spark):
     # A made-up graph: each pattern shares values with the next one, only the first has seeds, and years mostly stand where none does.
     rows, shared = [("s0", f"seed{i}", True) for i in range(62)], [40, 25, 15, 9, 5]
