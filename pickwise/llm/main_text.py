@@ -2,8 +2,9 @@
 
 Every element is described by its tag, the words of its class, id and role, its depth, the length and
 link share of the text below it, and how it compares with its siblings.  Trees trained on made-up layouts
-give the probability that it is boilerplate.  Labels are then chosen for the page as a whole: an element
-can only be kept inside a kept one, so the best choice is found from the leaves up.
+give the probabilities that it lies inside boilerplate and, if not, that it is boilerplate itself.  Labels
+are then chosen for the page as a whole: dropping an element drops all that lies in it, so what its contents
+look like counts for or against it.  Sums are made from the leaves up, the choice from the root down.
 
 Text is cut into blocks at block elements; white space inside a block becomes one space, and two line
 breaks join the blocks.  Scripts, styles, comments and the page head have no text.  Unclosed and stray tags
@@ -167,33 +168,42 @@ def _named(tag: str, attributes: str) -> list[float]:
 
 
 @lru_cache(maxsize=1)
-def boilerplate_model(pages: int = TRAINING_PAGES, seed: int = 1) -> boosted_trees.Trees:
-    """Trees for the log-odds that an element is boilerplate, its surroundings being kept."""
-    rng, x, y = random.Random(seed), [], []
+def boilerplate_model(pages: int = TRAINING_PAGES, seed: int = 1) -> tuple[boosted_trees.Trees, boosted_trees.Trees]:
+    """Trees for the log-odds that an element is boilerplate, its surroundings being kept, and that it lies inside boilerplate."""
+    rng, x, y, within = random.Random(seed), [], [], []
     for _ in range(pages):
         elements, pieces = parse(random_page(rng))
         dropped = np.array(["data-drop" in e.attributes for e in elements])
-        # Elements inside boilerplate say nothing about what would be kept.
         inside = np.zeros(len(elements), bool)
         for i, e in enumerate(elements[1:], 1):
             inside[i] = inside[e.parent] or dropped[e.parent]
-        x.append(features(elements, pieces)[~inside])
-        y.append(dropped[~inside])
-    return boosted_trees.fit(np.concatenate(x), np.concatenate(y).astype(float))
-
-
-def kept_elements(elements: list[Element], logits: np.ndarray) -> list[bool]:
-    """The likeliest labels in which every kept element lies in kept ones."""
-    drop = (-np.logaddexp(0, -logits)).tolist()
-    keep = (-np.logaddexp(0, logits)).tolist()
-    kept = [True] * len(elements)
+        x.append(features(elements, pieces))
+        y.append(dropped)
+        within.append(inside)
+    rows, labels, inside = np.concatenate(x), np.concatenate(y).astype(float), np.concatenate(within)
+    # Elements inside boilerplate say nothing about what would be kept.
+    return boosted_trees.fit(rows[~inside], labels[~inside]), boosted_trees.fit(rows, inside.astype(float))
+
+
+def kept_elements(elements: list[Element], logits: np.ndarray, inside: np.ndarray) -> list[bool]:
+    """The likeliest labels of the whole page, in which every kept element lies in kept ones.
+
+    ``logits`` are the log-odds that an element is boilerplate if its parent is kept, ``inside`` those that
+    it lies inside boilerplate.
+    """
+    outside = -np.logaddexp(0, inside)
+    drop = (outside - np.logaddexp(0, -logits)).tolist()
+    keep = (outside - np.logaddexp(0, logits)).tolist()
+    within = (-np.logaddexp(0, -inside)).tolist()
     for i in range(len(elements) - 1, 0, -1):
-        # What lies in a dropped element is dropped with it and has no label of its own.
-        kept[i] = keep[i] >= drop[i]
-        keep[elements[i].parent] += max(keep[i], drop[i]) if elements[i].chars else 0
-        drop[elements[i].parent] += max(keep[i], drop[i]) if elements[i].chars else 0
+        if elements[i].chars:
+            parent = elements[i].parent
+            keep[parent] += max(keep[i], drop[i])
+            drop[parent] += within[i]
+            within[parent] += within[i]
+    kept = [True] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        kept[i] = kept[i] and kept[e.parent]
+        kept[i] = kept[e.parent] and keep[i] >= drop[i]
     return kept
 
 
@@ -208,13 +218,15 @@ def _blocks(pieces: list[tuple[int, str | None]], kept: list[bool]) -> Iterator[
             block.append(text)
 
 
-def main_texts(pages: list[str], model: boosted_trees.Trees) -> list[str]:
+def main_texts(pages: list[str], model: tuple[boosted_trees.Trees, boosted_trees.Trees]) -> list[str]:
     """The main text of each page."""
     parsed = [parse(page) for page in pages]
-    logits = model.logits(np.concatenate([features(*p) for p in parsed])) if parsed else np.zeros(0)
+    rows = np.concatenate([features(*p) for p in parsed]) if parsed else None
+    logits, inside = (trees.logits(rows) if parsed else np.zeros(0) for trees in model)
     out, at = [], 0
     for elements, pieces in parsed:
-        out.append("\n\n".join(_blocks(pieces, kept_elements(elements, logits[at:at + len(elements)]))))
+        own = slice(at, at + len(elements))
+        out.append("\n\n".join(_blocks(pieces, kept_elements(elements, logits[own], inside[own]))))
         at += len(elements)
     return out
 

@@ -85,7 +85,16 @@ def test_main_text_of_unseen_layouts(spark):
 
     pages = spark.createDataFrame([(i, p.replace(" data-drop", "")) for i, p in enumerate(marked)], "page_id long, html string")
     got = {r.page_id: r.text for r in pages.select("page_id", main_text.extract_main_text(pages).alias("text")).collect()}
-    assert np.mean([got[i] == truth(p) for i, p in enumerate(marked)]) > 0.75
+    assert np.mean([got[i] == truth(p) for i, p in enumerate(marked)]) > 0.88
+
+
+def test_contents_decide_about_a_doubtful_wrapper():
+    elements, _ = main_text.parse("<div><p>one</p><p>two</p></div>")
+    for e in elements:
+        e.chars = 3
+    logits = np.array([-9, 0.1, -5, -5])  # the wrapper is boilerplate by a hair
+    assert main_text.kept_elements(elements, logits, np.array([-9, -9, -3, -3])) == [True] * 4
+    assert main_text.kept_elements(elements, logits, np.array([-9, -9, 3, 3])) == [True, False, False, False]
 
 
 def test_main_text_of_a_usual_page_and_odd_ones(spark):
