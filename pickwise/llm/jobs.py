@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, line_dedup, main_text, personal_data, piece_codec, quality, simhash, top_k, warc
+from pickwise.llm import decontaminate, line_dedup, main_text, personal_data, piece_codec, quality, simhash, top_k, vector_codes, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,6 +44,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k.exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, "vec_id", "v", 20).withColumnRenamed("query_vec_id", "query_id")
 
 
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every vector, with its error and that of all vectors of its label."""
+    return vector_codes.compression_report(_table(spark, tables_dir, "embeddings"))
+
+
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as it comes back from a WARC archive without repeated payloads."""
     return warc.archive_pages(_table(spark, tables_dir, "pages"))
