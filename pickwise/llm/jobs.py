@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import decontaminate, line_dedup, main_text, personal_data, piece_codec, quality, simhash, top_k, vector_codes, warc
+from pickwise.llm import (decontaminate, line_dedup, main_text, personal_data, piece_codec, quality, simhash, top_k, toxicity,
+                          vector_codes, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", "predicted")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that aren't held out."""
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
