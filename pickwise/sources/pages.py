@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import html as H
+from pickwise.session import ship_package
 
 HERO_MARKER = "/heroes/"
 # Links on an index page that precede the hero grid (site navigation sections).
@@ -23,7 +24,8 @@ URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 
 # An advantage cell, less its last character: optional sign, digits, optional fraction.
 ADV_NUMBER = r"^[\s\x{00A0}]*([+-]?[0-9]+(?:\.[0-9]+)?)[\s\x{00A0}]*$"
-DATA_LINK = r"""(?is)\sdata-link-to\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+# The attribute that marks a row of the advantage table, and the index of its advantage cell.
+ROW_LINK, ADV_CELL = "data-link-to", 2
 
 
 def fetched_ok(pages: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def fetched_ok(pages: DataFrame) -> DataFrame:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster's task slots before the regex work.
+    """Spread pages over the cluster's task slots before their tags are read.
 
     A crawl lands as few, large-row files, so a scan yields fewer partitions than
     there are cores; the extraction costs far more CPU per byte than the shuffle.
@@ -62,13 +64,13 @@ def hero_links(pages: DataFrame, marker: str = HERO_MARKER, skip: int = NAV_LINK
     dropped.  ``hero`` is the href with every ``marker`` removed; repeats stay and
     nothing is lower-cased or trimmed.
     """
+    ship_package(pages.sparkSession)
     src = fetched_ok(pages)
     if index_only:
         src = src.where(is_index_page())
     links = spread(src).select(
         "page_id",
-        F.filter(H.hrefs(H.strip_non_content(F.col("html"))),
-                 lambda h: F.instr(h, marker) > 0).alias("links"))
+        F.filter(H.page_hrefs("html"), lambda h: F.instr(h, marker) > 0).alias("links"))
     return (links.select("page_id", F.posexplode("links").alias("pos", "href"))
             .where(F.col("pos") >= skip)
             .select("page_id", F.col("pos").cast("int").alias("pos"),
@@ -103,33 +105,17 @@ def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
     ``truncated`` (no ``</tr>`` closes the row), ``short_row`` (fewer
     than three cells), ``bad_number``; null when ``adv`` was read.
     """
-    src = (spread(fetched_ok(pages).where(matchup_page_name() != ""))
-           .select("page_id", "url", "fetched_at", "crawl_id",
-                   matchup_page_name().alias("name"),
-                   H.strip_non_content(F.col("html")).alias("doc"))
-           .where(F.col("name") != ""))
-    src = src.withColumn("trs", F.regexp_extract_all(F.col("doc"), F.lit(H.TR_ROW), 0))
-    tagged = F.transform("trs", lambda r: F.struct(
-        r.alias("row"),
-        F.regexp_extract(r, H.TR_START, 0).alias("start"),
-        (~r.rlike(H.TR_CLOSED)).alias("truncated")))
-    rows = src.select("page_id", "url", "fetched_at", "crawl_id", "name",
-                      F.posexplode(F.filter(tagged, lambda s: s["start"].rlike(DATA_LINK))).alias("pos", "tr"))
-    cells = F.regexp_extract_all(F.col("tr.row"), F.lit(H.TD_CELL), 1)
-    third = H.decode_entities(H.strip_tags(F.get(cells, 2)))
-    cut = F.expr("substring(third, 1, length(third) - 1)")
-    error = (F.when(F.col("tr.truncated"), F.lit("truncated"))
-             .when(F.size(cells) < 3, F.lit("short_row"))
-             .when(~F.coalesce(F.col("cut").rlike(ADV_NUMBER), F.lit(False)), F.lit("bad_number")))
-    return (rows
-            .withColumn("third", third)
-            .withColumn("cut", cut)
-            .withColumn("error", error)
-            .select(
-                "page_id",
-                F.col("pos").cast("int").alias("pos"),
-                "name",
-                F.replace(H.attribute(F.col("tr.start"), "data-link-to"), F.lit(marker), F.lit("")).alias("other"),
-                F.when(F.col("error").isNull(),
-                       F.regexp_extract(F.col("cut"), ADV_NUMBER, 1).cast("double")).alias("adv"),
-                "error", "fetched_at", "crawl_id", "url"))
+    ship_package(pages.sparkSession)
+    rows = (spread(fetched_ok(pages).where(matchup_page_name() != ""))
+            .select("page_id", "url", "fetched_at", "crawl_id", matchup_page_name().alias("name"),
+                    F.posexplode(H.page_table_rows(ROW_LINK, ADV_CELL)("html")).alias("pos", "tr")))
+    text = F.col("tr.text")
+    number = F.regexp_extract(text.substr(F.lit(1), F.length(text) - 1), ADV_NUMBER, 1)
+    error = (F.when(~F.col("tr.closed"), F.lit("truncated"))
+             .when(F.col("tr.cells") <= ADV_CELL, F.lit("short_row"))
+             .when(number == "", F.lit("bad_number")))
+    return (rows.withColumn("error", error)
+            .select("page_id", F.col("pos").cast("int").alias("pos"), "name",
+                    F.replace(F.col("tr.value"), F.lit(marker), F.lit("")).alias("other"),
+                    F.when(F.col("error").isNull(), number.cast("double")).alias("adv"),
+                    "error", "fetched_at", "crawl_id", "url"))
