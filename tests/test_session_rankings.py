@@ -5,11 +5,11 @@ import pytest
 from pickwise.operators import chains, drafts, picks
 
 
-@pytest.mark.parametrize("rows_a_block, states_a_chunk", [(2_000_000, 4_000), (7, 2)])
-def test_session_rankings_equal_plain_join(spark, spark_session_for_props, monkeypatch, rows_a_block, states_a_chunk):
-    """One part or many, with a hero on both sides, unknown names and a state that two sessions reach."""
-    monkeypatch.setattr(chains, "ROWS_A_BLOCK", rows_a_block)
-    monkeypatch.setattr(chains, "STATES_A_CHUNK", states_a_chunk)
+@pytest.mark.parametrize("matches_a_piece, matches_a_block", [(1 << 16, 1 << 20), (1, 2)])
+def test_session_rankings_equal_plain_join(spark, spark_session_for_props, monkeypatch, matches_a_piece, matches_a_block):
+    """One block or many, with a hero on both sides, unknown names and a state that two sessions reach."""
+    monkeypatch.setattr(chains, "MATCHES_A_PIECE", matches_a_piece)
+    monkeypatch.setattr(chains, "MATCHES_A_BLOCK", matches_a_block)
     rows = spark_session_for_props["rows"]
     classified = spark.createDataFrame(
         [(1, 1, "ally", "a"), (1, 2, "enemy", "f"), (1, 3, "enemy", "nobody"), (1, 4, "ally", "f"), (1, 5, "ally", "a"),
