@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store, trends
+from pickwise.operators import chains, counters, drafts, ingest, matches, matchups, picks, store, trends, versions
 from pickwise.plans.params import smallest_values
 from pickwise.session import job_dir, state_dir
 from pickwise.sources import pages as P
@@ -67,8 +67,14 @@ def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matchups.crawl_summary(_t(spark, tables_dir, "site_pages"))
 
 
-def _updates(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("error").isNull()).select("name", "adv", "other", "fetched_at", "page_id", "pos")
+def _updates(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.where(F.col("error").isNull()).select("name", "adv", "other", "fetched_at", "page_id", "pos", *more)
+
+
+def _written(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """``df``, written to a new folder (with one below it for each value of ``by``) and read back."""
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 UPDATE_ORDER = ["fetched_at", "page_id", "pos"]
@@ -84,21 +90,58 @@ def upsert_matchup_scores(spark: SparkSession, tables_dir: str, work_dir: str |
     return store.read_matchups(spark, out)
 
 
-def refresh_matchups(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refresh the matchup table from the crawl: catalog from the newest index page,
-    rows of catalogued heroes' pages upserted last write wins, flagged rows and failed
-    fetches quarantined.  Writes a new snapshot and returns it."""
-    base = job_dir(spark, "refresh_matchups", work_dir)
+def _refreshed(spark: SparkSession, tables_dir: str, work_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The matchup table before and after one refresh from all crawled pages."""
+    base = state_dir(spark, "refresh_matchups", work_dir)
+    before = versions.latest(spark, base + "/matchups", _t(spark, tables_dir, "matchup_scores"))
     pages = _t(spark, tables_dir, "site_pages")
     catalog = P.index_catalog(pages)
     # Extract once: the rows feed both the quarantine and the upsert.
-    P.page_matchup_rows(pages).write.parquet(base + "/page_rows")
-    extracted = spark.read.parquet(base + "/page_rows")
-    matchups.matchup_quarantine(pages, extracted).write.parquet(base + "/quarantine")
+    extracted = _written(P.page_matchup_rows(pages), job_dir(spark, "page_rows", work_dir))
+    matchups.matchup_quarantine(pages, extracted).write.parquet(job_dir(spark, "page_quarantine", work_dir))
     rows = extracted.join(catalog.withColumnRenamed("hero", "name"), "name", "left_semi")
-    merged = store.upsert_matchups(_t(spark, tables_dir, "matchup_scores"), _updates(rows), UPDATE_ORDER)
-    store.write_snapshot(merged, base + "/matchups")
-    return store.read_matchups(spark, base + "/matchups")
+    versions.write_version(store.upsert_matchups(before, _updates(rows), UPDATE_ORDER), base + "/matchups")
+    return before, versions.latest(spark, base + "/matchups", before)
+
+
+def refresh_matchups(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refresh the matchup table from the crawl: catalog from the newest index page,
+    rows of catalogued heroes' pages upserted last write wins, flagged rows and failed
+    fetches quarantined.  Commits a new version and returns it.  A later run with the same ``work_dir``
+    starts from there instead of the stored table."""
+    return _refreshed(spark, tables_dir, work_dir)[1]
+
+
+def counter_picks_by_refresh(spark: SparkSession, tables_dir: str, enemies: list[str] | None = None,
+                             work_dir: str | None = None) -> DataFrame:
+    """Refresh the matchup table after every crawl, and follow the counter picks against ``enemies``.
+
+    Crawls are applied in the order in which they ended, each to the version that the last one left; a crawl without
+    a readable index page changes nothing.  A later run with the same ``work_dir`` goes on after the last committed
+    refresh.  ``rank_change`` is the number of places that a hero rose, null if it had none before.
+    """
+    stored, pages = _t(spark, tables_dir, "matchup_scores"), _t(spark, tables_dir, "site_pages")
+    root = state_dir(spark, "counter_picks_by_refresh", work_dir) + "/matchups"
+    applied = {v.label for v in versions.versions(spark, root)}
+    crawls = pages.groupBy("crawl_id").agg(F.max("fetched_at").alias("ended")).orderBy("ended", "crawl_id").collect()
+    waiting = [c.crawl_id for c in crawls if c.crawl_id not in applied]
+    if waiting:
+        fresh = pages.where(F.col("crawl_id").isin(waiting))
+        rows = _written(P.page_matchup_rows(fresh), job_dir(spark, "page_rows", work_dir))
+        matchups.matchup_quarantine(fresh, rows).write.parquet(job_dir(spark, "page_quarantine", work_dir))
+        listed = P.crawl_catalogs(fresh).withColumnRenamed("hero", "name")
+        # A folder for each crawl, so that a refresh reads only its own rows.
+        updates = _written(_updates(rows, "crawl_id").join(listed, ["crawl_id", "name"], "left_semi"),
+                           job_dir(spark, "crawl_updates", work_dir), "crawl_id")
+        for crawl in waiting:
+            before = versions.latest(spark, root, stored)
+            after = store.upsert_matchups(before, updates.where(F.col("crawl_id") == crawl), UPDATE_ORDER)
+            versions.write_version(after, root, crawl)
+    tables = versions.all_versions(spark, root, "name string, adv double, other string").unionByName(
+        stored.withColumns({"version": F.lit(0), "label": F.lit(None).cast("long")}))
+    if enemies is None:
+        enemies = smallest_values(stored, "other", 5)
+    return counters.counter_picks_by_version(tables, enemies).withColumnRenamed("label", "crawl_id")
 
 
 def refreshed_counter_picks(spark: SparkSession, tables_dir: str, enemies: list[str] | None = None,
@@ -111,8 +154,8 @@ def refreshed_counter_picks(spark: SparkSession, tables_dir: str, enemies: list[
 
 
 def matchup_score_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    after = refresh_matchups(spark, tables_dir, work_dir)
-    return matchups.matchup_score_changes(_t(spark, tables_dir, "matchup_scores"), after)
+    """Pairs that a refresh adds to the matchup table, and those whose advantage it changes."""
+    return matchups.matchup_score_changes(*_refreshed(spark, tables_dir, work_dir))
 
 
 def matchup_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,13 @@ def index_catalog(pages: DataFrame, marker: str = HERO_MARKER, skip: int = NAV_L
     return hero_links(chosen, marker, skip).select("hero").distinct()
 
 
+def crawl_catalogs(pages: DataFrame) -> DataFrame:
+    """``(crawl_id, hero)``: the catalog of each crawl, from its own newest fetched index page."""
+    newest = (fetched_ok(pages).where(is_index_page()).groupBy("crawl_id")
+              .agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")))
+    return hero_links(pages).join(newest, "page_id").select("crawl_id", "hero").distinct()
+
+
 def page_matchup_rows(pages: DataFrame, marker: str = HERO_MARKER) -> DataFrame:
     """Every advantage row of every fetched matchup page, unreadable rows flagged.
 
