@@ -18,6 +18,7 @@ from pickwise.session import state_dir, table_path
 from pickwise.streaming import drafts as SD
 from pickwise.streaming import ingest as SI
 from pickwise.streaming import pages as SP
+from pickwise.streaming import settling as ST
 
 
 def payload_status_stream(spark: SparkSession, tables_dir: str, as_of: int | None = None,
@@ -36,6 +37,18 @@ def ingest_matches_stream(spark: SparkSession, tables_dir: str, as_of: int | Non
     return SI.ingested_table(spark, stored, state)
 
 
+def ingest_when_settled_stream(spark: SparkSession, tables_dir: str, start: float, end: float, seconds: float = 10,
+                               work_dir: str | None = None) -> DataFrame:
+    """Rows that enter the match table while a clock runs from ``start`` to ``end`` (epoch seconds).
+
+    The clock takes ``seconds`` for it.  Matches too recent when they land enter when they settle, with no new input.
+    """
+    state = state_dir(spark, "ingest_when_settled_stream", work_dir)
+    clock = ST.Clock(start, (end - start) / seconds, end)
+    ST.run_to_the_end(ST.settling_stream(spark, table_path(tables_dir, "match_payloads"), state, clock), clock)
+    return ST.entered_rows(spark, _t(spark, tables_dir, "match_heroes"), state)
+
+
 def matchup_updates_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     state = state_dir(spark, "matchup_updates_stream", work_dir)
     SP.matchup_updates_stream(spark, table_path(tables_dir, "site_pages"), state)
