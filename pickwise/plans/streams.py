@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.operators import counters
-from pickwise.operators import drafts as D
 from pickwise.plans.jobs import _match_catalog, _site_catalog, _t
 from pickwise.session import state_dir, table_path
 from pickwise.streaming import drafts as SD
@@ -63,8 +62,8 @@ def pick_drafts_stream(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
 def top_counters_stream(spark: SparkSession, tables_dir: str, k: int = 3, work_dir: str | None = None) -> DataFrame:
     state = state_dir(spark, "top_counters_stream", work_dir)
-    SD.counter_lines_stream(spark, table_path(tables_dir, "pick_log"), state)
-    rounds = D.draft_rounds(SD.logged_counter_lines(spark, state), _site_catalog(spark, tables_dir)) \
+    SD.enemy_lists_stream(spark, table_path(tables_dir, "pick_log"), _site_catalog(spark, tables_dir), state)
+    rounds = SD.current_enemy_lists(spark, state) \
         .where(F.size("enemies") > 0).withColumn("eset", F.array_sort(F.array_distinct("enemies")))
     top = counters.counter_scores_by_draft(_t(spark, tables_dir, "matchup_scores"), rounds.select("eset"),
                                            key="eset", top=k)

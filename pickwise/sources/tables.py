@@ -76,7 +76,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Scan a Parquet table with its fixed schema; a table not written yet is empty."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
