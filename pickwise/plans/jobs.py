@@ -19,8 +19,6 @@ from pickwise.session import job_dir, state_dir
 from pickwise.sources import pages as P
 from pickwise.sources import payloads as J
 from pickwise.sources.tables import read_named
-from pickwise.streaming.common import append_new
-from pickwise.streaming.ingest import QUARANTINE_SCHEMA
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -263,16 +261,21 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, stored: DataFrame,
                     quarantine_path: str, as_of: int | None = None) -> DataFrame:
     """Validate ``payloads``, quarantine rejects, append only new keys at ``append_path``.
 
+    The quarantine is a new version each time, so it shows the status that a delivery has by now.  Of the match table
+    only the ranges of ids that ``payloads`` touch are read.
+
     ``stored`` is the match table as it stands; rows appended earlier at
     ``append_path`` count as stored, so rerunning on the same input appends nothing.
     Returns the whole table: stored plus appended rows.
     """
-    current = stored.unionByName(store.read_match_rows(spark, append_path))
-    classified = J.classify_payloads(payloads, as_of)
-    append_new(ingest.payload_quarantine(classified), quarantine_path, ["seq"], QUARANTINE_SCHEMA)
-    new = store.new_match_rows(current, J.explode_rosters(classified))
-    new.select("match_id", "radiant_win", "hero", "radiant_team").write.mode("append").parquet(append_path)
-    return stored.unionByName(store.read_match_rows(spark, append_path))
+    # Parsed once; the narrow rows feed the quarantine and the append.
+    classified = _written(J.classify_payloads(payloads, as_of), job_dir(spark, "classified_payloads"))
+    versions.write_version(ingest.payload_quarantine(classified), quarantine_path)
+    offered = J.explode_rosters(classified)
+    appended = store.read_match_rows(spark, append_path)
+    near = [store.near_ids_of(rows, classified.where("status = 'ok'")).select(*store.MATCH_KEY) for rows in (stored, appended)]
+    store.append_match_rows(store.new_match_rows(near[0].union(near[1]), offered), append_path)
+    return stored.unionByName(store.read_match_rows(spark, append_path).drop("id_range"))
 
 
 def ingest_matches(spark: SparkSession, tables_dir: str, as_of: int | None = None,
@@ -293,16 +296,21 @@ def retry_pending_matches(spark: SparkSession, tables_dir: str, clocks: list[int
     """Ingest the landed responses at each of the ``clocks``, and list the rows that each run adds to the table.
 
     Responses that are too recent for one run stay pending, and only those are judged again by the next.  Each
-    run appends to its own folder, so that a job started again with the same ``work_dir`` adds nothing.
+    run appends to its own folder.  The last run is made twice, to be sure that a repeated one adds nothing.
     """
     base = state_dir(spark, "retry_pending_matches", work_dir)
     table, landed = (_t(spark, tables_dir, name) for name in ("match_heroes", "match_payloads"))
     added = []
     for run, as_of in enumerate(clocks, 1):
-        path = f"{base}/appended/{run}"
-        table = ingest_payloads(spark, landed, table, path, f"{base}/quarantine/{run}", as_of)
-        added.append(store.read_match_rows(spark, path).select(F.lit(run).alias("run"), "*"))
-        pending = spark.read.parquet(f"{base}/quarantine/{run}").where("status = 'too_recent'")
+        path, quarantine = f"{base}/appended/{run}", f"{base}/quarantine/{run}"
+        before, table = table, ingest_payloads(spark, landed, table, path, quarantine, as_of)
+        added.append(store.read_match_rows(spark, path).select(F.lit(run).alias("run"), *table.columns))
+        if run == len(clocks):
+            n = added[-1].count()
+            ingest_payloads(spark, landed, before, path, quarantine, as_of)
+            if store.read_match_rows(spark, path).count() != n:
+                raise RuntimeError("a repeated ingest has added rows")
+        pending = spark.read.parquet(versions.versions(spark, quarantine)[-1].path).where("status = 'too_recent'")
         landed = landed.join(pending.select("seq"), "seq", "left_semi")
     return reduce(DataFrame.unionByName, added).select("run", "match_id", "radiant_win", "hero", "radiant_team")
 

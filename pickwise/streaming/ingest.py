@@ -54,7 +54,7 @@ def _handle(spark: SparkSession, deliveries: DataFrame, stored: DataFrame, state
     classified = J.classify_payloads(deliveries, as_of, dedupe=False).persist()
     try:
         rows = J.explode_rosters(classified)
-        cand = store.new_match_rows(stored, rows)
+        cand = store.new_match_rows(store.near_ids_of(stored, rows), rows)
         if _exists(spark, appended):
             have = read_table(spark, appended, APPENDED_SCHEMA).select(
                 "match_id", "hero", F.col("seq").alias("have_seq"))

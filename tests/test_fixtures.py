@@ -231,6 +231,7 @@ def test_chain_counts_equal_per_draft_counts(spark):
 
 
 def test_ingest_rerun_appends_nothing(spark, tmp_path):
+    from pickwise.operators.versions import versions
     from pickwise.plans.jobs import ingest_payloads
     stored = spark.createDataFrame([(101, True, "a", True)], MATCH_HEROES)
     rows = [(1, 101, None, _payload(), None), (2, 102, None, _payload(), None), (3, 103, None, "{oops", None),
@@ -242,7 +243,7 @@ def test_ingest_rerun_appends_nothing(spark, tmp_path):
     assert first.where("match_id = 102").select("radiant_win").distinct().first()[0] is True
     second = ingest_payloads(spark, df, stored, app, quar, as_of=1_000_000)
     assert second.count() == first.count()
-    assert spark.read.parquet(quar).count() == 1
+    assert spark.read.parquet(versions(spark, quar)[-1].path).count() == 1
 
 
 def test_crawl_summary_quarantine_and_changes(spark):
