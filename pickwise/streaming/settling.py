@@ -1,7 +1,7 @@
 """Match ingest under a running clock: matches that are too recent wait in the stream's state until they settle.
 
-Every match keeps its unsettled deliveries as state, with a timer for the first of them that falls due.  The timer
-fires although nothing new lands.  What the stream gives out goes to a log, and the log's order doesn't matter: of all
+Matches with neighbouring ids keep their unsettled deliveries as one state, with a timer for the first of them that falls
+due.  The timer fires although nothing new lands.  What the stream gives out goes to a log, and the log's order doesn't matter: of all
 offers for one row the earliest due counts, and of all statuses of one delivery the latest.  Replayed and late files,
 stops and batch sizes therefore leave the result as it is.
 """
@@ -27,8 +27,10 @@ from pickwise.streaming.common import read_stream
 
 #: A delivery as it leaves the state: ``due`` in microseconds, when it settled or (if too recent) will settle.
 LOG = "seq long, match_id long, landed_at timestamp, status string, error string, due long, radiant_win boolean, hero_names array<string>"
-_FIELDS = ["seq", "landed_at", "status", "error", "due", "radiant_win", "hero_names"]
+_FIELDS = ["seq", "match_id", "landed_at", "status", "error", "due", "radiant_win", "hero_names"]
 _NEVER = 1 << 62
+#: Matches of 2^10 neighbouring ids share a state, since a call for every match would cost more than its work.
+STATE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,13 @@ def deliveries_with_due(payloads: DataFrame) -> DataFrame:
     settled = F.try_multiply(F.try_add("start_time", F.lit(J.MIN_AGE_S)), F.lit(1_000_000))
     landed = F.unix_micros("landed_at")
     due = F.when(F.col("status") != "ok", landed).otherwise(F.greatest(landed, F.coalesce(settled, F.lit(_NEVER))))
-    return parsed.withColumn("due", due).select("match_id", *_FIELDS)
+    return parsed.withColumn("due", due).select(*_FIELDS)
 
 
 def hold_until_due(clock: Clock):
     """The state function: gives out deliveries that are due, and keeps the others with a timer."""
 
-    def on_match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def on_matches(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = json.loads(state.get[0]) if state.exists else []
         if state.hasTimedOut:
             waiting = held
@@ -90,10 +92,9 @@ def hold_until_due(clock: Clock):
         if out:
             frame = pd.DataFrame(out, columns=_FIELDS)
             frame["landed_at"] = pd.to_datetime(frame["landed_at"], unit="us")
-            frame.insert(1, "match_id", key[0])
             yield frame
 
-    return on_match
+    return on_matches
 
 
 def settling_stream(spark: SparkSession, source: str, state_dir: str, clock: Clock, max_files: int | None = None) -> StreamingQuery:
@@ -103,7 +104,8 @@ def settling_stream(spark: SparkSession, source: str, state_dir: str, clock: Clo
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(state_dir + "/log")
 
-    held = (deliveries_with_due(read_stream(spark, source, MATCH_PAYLOADS, max_files)).groupBy("match_id")
+    held = (deliveries_with_due(read_stream(spark, source, MATCH_PAYLOADS, max_files))
+            .withColumn("near", F.shiftright("match_id", STATE_BITS)).groupBy("near")
             .applyInPandasWithState(hold_until_due(clock), LOG, "held string", "append", GroupStateTimeout.ProcessingTimeTimeout))
     return held.writeStream.foreachBatch(on_batch).option("checkpointLocation", state_dir + "/checkpoint").start()
 
