@@ -5,6 +5,9 @@ Run it with ``run(spark, tables_dir)``, where the folder holds ``documents``, ``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +53,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``."""
+def stage_results(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and what it has written, over the documents of ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), "corpus")
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents of ``sf_dir``."""
+    *_, (_, docs) = stage_results(spark, sf_dir)
     return docs
+
+
+def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many documents and characters there were at first and after each stage, to watch for drift.
+
+    ``position`` orders the stages, from 0 for the documents as they came.  ``n_chars`` is null after the last stage,
+    which keeps token ids instead of texts.
+    """
+    tables = [("documents", spark.read.parquet(f"{sf_dir}/documents.parquet")), *stage_results(spark, sf_dir)]
+    counts = []
+    for position, (name, docs) in enumerate(tables):
+        chars = F.coalesce(F.sum(F.length("text")), F.lit(0)) if "text" in docs.columns else F.lit(None)
+        counts.append(docs.agg(F.count("*").alias("n_documents"), chars.cast("long").alias("n_chars"))
+                      .select(F.lit(position).alias("position"), F.lit(name).alias("stage"), "n_documents", "n_chars"))
+    return reduce(DataFrame.unionByName, counts)
