@@ -78,6 +78,39 @@ def test_repeated_passages_are_cut_once(spark):
     assert {i: r.n_lines_cut for i, r in got.items()} == {1: 0, 2: 4, 3: 0, 4: 2, 5: 0}
 
 
+def test_line_dedup_matches_brute_force(spark):
+    rng = random.Random(9)
+    lines = [prose(rng, rng.choice((1, 2, 3, 5, 12))) for _ in range(40)]
+    passages = [[rng.choice(lines) for _ in range(12)] for _ in range(6)]
+    texts = []
+    for _ in range(120):  # few lines in many orders: most fingerprints stand in several passages
+        parts = [rng.choice(passages)[rng.randint(0, 5):rng.randint(6, 12)] if rng.random() < 0.6 else [rng.choice(lines)] * rng.randint(1, 3)
+                 for _ in range(rng.randint(1, 5))]
+        texts.append([line for part in parts for line in part])
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        cut = set()
+        for a in range(len(text)):
+            runs = {tuple(text[a:b]) for b in range(a + 1, len(text) + 1) if sum(len(t.split()) for t in text[a:b]) >= 20}
+            cut |= {a + n for run in runs & seen for n in range(len(run))}
+            seen |= runs
+        want[i] = "\n \n".join(["", *(t for n, t in enumerate(text) if n not in cut)]), len(cut)
+    docs = spark.createDataFrame([(i, "\n \n".join(["", *t])) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs, min_words=20).collect()}
+    assert {i: r.n_lines_cut for i, r in got.items()} == {i: n for i, (_, n) in want.items()}
+    filled = lambda text: [line for line in text.split("\n") if line.strip()]
+    assert all(filled(got[i].text) == filled(text) for i, (text, _) in want.items())
+    assert 0 < sum(n for _, n in want.values()) < sum(map(len, texts))
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rng = random.Random(10)
+    text = prose(rng, 60)
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, text, "c", "d")], "doc_id long, text string, row string, cut string")
+    got = sorted(line_dedup.drop_repeated_lines(docs).collect())
+    assert [tuple(r) for r in got] == [(1, text, "a", "b", 0), (2, "", "c", "d", 1)]
+
+
 def test_line_dedup_of_odd_rows(odd_docs):
     got = line_dedup.drop_repeated_lines(odd_docs).collect()
     assert len(got) == odd_docs.count()
