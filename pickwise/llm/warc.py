@@ -1,9 +1,17 @@
 """WARC archives as a Spark data source, and page archives without repeated payloads.
 
-Reading plans one partition per archive file.  Filters on ``record_type`` and ``record_id`` reach the
-reader: it parses a record's headers first and jumps over the content of records that can't pass.
-With the option ``payload=false`` no content is read at all.  Payloads are compressed one by one, headers
-aren't, so what is jumped over is never decompressed.  Digests and sizes are those of the plain payload.
+Reading plans one partition per archive file (``.warc`` or ``.warc.gz``).  Filters for given values of the
+columns that come from a record's headers, and for the beginning of ``target_uri``, reach the reader: it
+parses the headers first and jumps over the content of records that can't pass.  With the option
+``payload=false`` no content is read at all.
+
+Records of every type are read.  The payload is the body of an HTTP message, without its transfer and gzip
+coding, or the whole content of other records; revisits have none.  ``payload_bytes`` is its plain size, null
+where only reading the payload would tell.  ``payload_digest`` is bare for SHA-256, ``name:value`` for other
+algorithms, and null where the archive has none.
+
+Archives written here hold payloads compressed one by one but plain headers, so what is jumped over is never
+decompressed.  Digests and sizes are those of the plain payload.
 
 Writing puts one file per task under a hidden name and renames it when the whole write has succeeded,
 so repeated or failed tasks leave nothing that a reader would see.
@@ -14,7 +22,9 @@ from __future__ import annotations
 import datetime
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -24,7 +34,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
-                                    InputPartition, WriterCommitMessage)
+                                    InputPartition, StringStartsWith, WriterCommitMessage)
 
 from pickwise.session import job_dir, ship_package
 
@@ -35,6 +45,7 @@ _SCHEMA = ("record_id string, record_type string, target_uri string, refers_to s
 _ARROW = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
                     ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                     ("payload", pa.binary())])
+_FROM_HEADERS = ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")
 _BATCH_BYTES = 8 << 20
 
 
@@ -66,32 +77,75 @@ def _record(row: dict, date: str) -> bytes:
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + content + b"\r\n\r\n"
 
 
-def _headers(stream) -> dict[str, str]:
-    """Headers up to the blank line; empty at the end of the file."""
+def _headers(stream: _Buffered, size: int | None = None) -> dict[str, str]:
+    """Headers up to the blank line or for ``size`` bytes, by lower-case name."""
     found: dict[str, str] = {}
-    while (line := stream.readline()).strip():
-        name, _, value = line.decode().partition(":")
-        found[name.strip().lower()] = value.strip()
+    name, end = "", None if size is None else stream.tell() + size
+    while (line := stream.readline(None if end is None else end - stream.tell())).strip():
+        text = line.decode(errors="replace")
+        if text[0] in " \t" and name:  # a long value goes on
+            found[name] += " " + text.strip()
+            continue
+        name, _, value = text.partition(":")
+        name = name.strip().lower()
+        found[name] = value.strip()
     return found
 
 
+def _number(value: str | None) -> int | None:
+    return int(value) if value and re.fullmatch("[0-9]+", value) else None
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a body that isn't, although its headers say so, stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r?\n").match(body, at):
+        at = size.end() + int(size[1], 16)
+        if at == size.end():
+            return b"".join(parts)
+        parts.append(body[size.end():at])
+        at += 2 if body[at:at + 1] == b"\r" else 1
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _unzipped(body: bytes) -> bytes:
+    """The content of gzip members, as far as they are whole; other bodies stay as they are."""
+    parts, rest = [], body
+    while rest[:2] == b"\x1f\x8b":
+        member = zlib.decompressobj(31)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else body
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, payload: bool) -> None:
-        self.path, self.payload, self.wanted = path, payload, {}
+        self.path, self.payload, self.wanted, self.beginnings = path, payload, {}, []
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
             values = {EqualTo: lambda: [f.value], In: lambda: list(f.value)}.get(type(f), lambda: None)()
-            if values is not None and f.attribute in (("record_type",), ("record_id",)):
+            if values is not None and f.attribute in {(name,) for name in _FROM_HEADERS}:
                 own = self.wanted.setdefault(f.attribute[0], set(values))
                 own &= set(values)
+            elif isinstance(f, StringStartsWith) and f.attribute == ("target_uri",):
+                self.beginnings.append(f.value)
             else:
                 yield f
 
     def partitions(self) -> list[ArchiveFile]:
         where, base = fs.FileSystem.from_uri(self.path)
         files = where.get_file_info(fs.FileSelector(base))
-        return [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith(".warc")]
+        return [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path)
+                if f.path.endswith((".warc", ".warc.gz")) and not f.base_name.startswith((".", "_"))]
+
+    def _passes(self, named: dict[str, str | None]) -> bool:
+        return (all(named[k] in v for k, v in self.wanted.items())
+                and all((named["target_uri"] or "").startswith(b) for b in self.beginnings)
+                and (named["target_uri"] is not None or not self.beginnings))
 
     def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # an archive without files
@@ -99,31 +153,43 @@ class WarcReader(DataSourceReader):
         where, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
         with where.open_input_file(partition.path) as raw:
-            stream = _Buffered(raw)
-            while headers := _headers(stream):
-                left = int(headers["content-length"])
-                named = {"record_id": headers["warc-record-id"].strip("<>"), "record_type": headers["warc-type"]}
-                if all(named[k] in v for k, v in self.wanted.items()):
-                    before = stream.tell()
-                    http = _headers(stream)
-                    left -= stream.tell() - before
-                    payload = None
-                    if self.payload and named["record_type"] == "response":
-                        payload, left = stream.read(left), 0
-                        if http.get("content-encoding") == "gzip":
-                            payload = gzip.decompress(payload)
-                        held += len(payload)
-                    rows.append(named | {
-                        "target_uri": headers.get("warc-target-uri"), "refers_to": headers.get("warc-refers-to", "").strip("<>") or None,
-                        "payload_bytes": int(http.get("x-decoded-length", http["content-length"])),
-                        "payload_digest": headers["warc-payload-digest"].removeprefix("sha256:"), "payload": payload})
-                stream.skip(left + 4)
+            stream = _Buffered(gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw)
+            while stream.skip_blank_lines():
+                headers = _headers(stream)
+                end = int(headers["content-length"]) + stream.tell()
+                bare = lambda name: headers.get(name, "").strip("<>") or None
+                named = {"record_id": bare("warc-record-id"), "record_type": bare("warc-type"), "target_uri": bare("warc-target-uri"),
+                         "refers_to": bare("warc-refers-to"),
+                         "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha256:") or None}
+                if self._passes(named):
+                    rows.append(named | self._content(stream, headers, named["record_type"], end))
+                    held += len(rows[-1]["payload"] or b"")
+                stream.skip(end - stream.tell())
                 if held >= _BATCH_BYTES or len(rows) >= 10_000:
                     yield pa.RecordBatch.from_pylist(rows, _ARROW)
                     rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
+    def _content(self, stream: _Buffered, headers: dict[str, str], kind: str | None, end: int) -> dict:
+        """Payload and plain size of the record whose content ends at ``end``."""
+        is_http = headers.get("content-type", "").lower().startswith("application/http")
+        http = _headers(stream, end - stream.tell()) if is_http else {}
+        size = _number(http.get("x-decoded-length"))
+        if kind == "revisit":
+            coded = "content-encoding" in http
+            return {"payload": None, "payload_bytes": size if size is not None or coded else _number(http.get("content-length"))}
+        chunked = "chunked" in http.get("transfer-encoding", "").lower()
+        zipped = "gzip" in http.get("content-encoding", "").lower()
+        if not self.payload:
+            return {"payload": None, "payload_bytes": size if size is not None or chunked or zipped else end - stream.tell()}
+        payload = stream.read(end - stream.tell())
+        if chunked:
+            payload = _unchunked(payload)
+        if zipped:
+            payload = _unzipped(payload)
+        return {"payload": payload, "payload_bytes": len(payload)}
+
 
 class _Buffered:
     """Line reads and jumps over a random-access file, with one block in memory."""
@@ -139,14 +205,27 @@ class _Buffered:
         self.base, self.data, self.at = self.base + self.at, self.data[self.at:] + new, 0
         return bool(new)
 
-    def readline(self) -> bytes:
-        while (end := self.data.find(b"\n", self.at)) < 0:
+    def readline(self, size: int | None = None) -> bytes:
+        """The rest of the line, of at most ``size`` bytes."""
+        while (end := self.data.find(b"\n", self.at)) < 0 and (size is None or len(self.data) - self.at < size):
             if not self._more():
-                end = len(self.data) - 1
                 break
-        line, self.at = self.data[self.at:end + 1], end + 1
+        end = len(self.data) if end < 0 else end + 1
+        if size is not None:
+            end = min(end, self.at + size)
+        line, self.at = self.data[self.at:end], end
         return line
 
+    def skip_blank_lines(self) -> bool:
+        """Go to the next line with text; false at the end of the file."""
+        while True:
+            while self.at < len(self.data):
+                if self.data[self.at] not in b"\r\n":
+                    return True
+                self.at += 1
+            if not self._more():
+                return False
+
     def read(self, size: int) -> bytes:
         while len(self.data) - self.at < size and self._more():
             pass

@@ -1,5 +1,7 @@
 """Vector search, chat formatting, page texts and WARC archives on small built tables."""
 
+import gzip
+import hashlib
 import random
 
 import numpy as np
@@ -58,7 +60,9 @@ def test_archive_keeps_one_copy_of_long_payloads(spark):
     got = {r.page_id: r for r in warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         i: ("revisit", 2) if i in (3, 7) else ("response", None) for i in range(1, 8)}
-    assert all(got[i].payload_bytes == len((html or "").encode()) for i, _, html in rows)
+    for i, _, html in rows:
+        payload = (html or "").encode()
+        assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
 
 
 def test_archive_filters_reach_the_reader(spark, tmp_path):
@@ -72,6 +76,38 @@ def test_archive_filters_reach_the_reader(spark, tmp_path):
     assert bare.count() == 40 and bare.where("payload is not null").count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(kind, content, *headers):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Length: {len(content)}", *headers]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + content + b"\r\n\r\n"
+
+    # Made-up records as crawlers write them: no lengths or digests in HTTP headers, chunked and compressed bodies.
+    http, page = "Content-Type: application/http; msgtype=response", "WARC-Target-URI: http://a.example/"
+    zipped = gzip.compress(b"chunked page")
+    chunks = b"5\r\n" + zipped[:5] + b"\r\n%x;x=1\r\n" % (len(zipped) - 5) + zipped[5:] + b"\r\n0\r\n\r\n"
+    records = [
+        record("warcinfo", b"software: x\r\nformat: WARC", "Content-Type: application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "Content-Type: application/http; msgtype=request", page),
+        record("response", b"HTTP/1.1 200 OK\r\nX-Long: a\r\n b\r\n\r\nplain \xff", http, page + "1", "WARC-Payload-Digest: sha1:ABC"),
+        record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n" + chunks, http, page + "2"),
+        record("response", b"HTTP/1.1 204 No Content", http, page + "3"),
+        record("metadata", b"", page), record("resource", b"as it is", "Content-Type: text/plain", "WARC-Target-URI: <file:x>")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    warc.register(spark)
+    read = spark.read.format("warc").option("path", str(tmp_path)).load()
+    want = [("metadata", b""), ("request", b""), ("resource", b"as it is"), ("response", b""), ("response", b"chunked page"),
+            ("response", b"plain \xff"), ("warcinfo", b"software: x\r\nformat: WARC")]
+    got = read.collect()
+    assert sorted((r.record_type, bytes(r.payload)) for r in got) == sorted(want * 2)
+    assert all(r.payload_bytes == len(r.payload) for r in got)
+    assert {r.payload_digest for r in got} == {None, "sha1:ABC"}
+    assert read.where("target_uri = 'http://a.example/2'").count() == 2
+    assert read.where("target_uri like 'http://a.example/%' and record_type in ('response', 'request')").count() == 8
+    sizes = spark.read.format("warc").option("path", str(tmp_path)).option("payload", "false").load().where("record_type = 'response'")
+    assert {(r.target_uri[-1], r.payload_bytes) for r in sizes.collect()} == {("1", 7), ("2", None), ("3", 0)}
+
+
 def test_main_text_of_unseen_layouts(spark):
     rng = random.Random(77)
     marked = [random_page(rng) for _ in range(300)]
