@@ -63,12 +63,25 @@ def parse_chat(formatted: Column) -> Column:
     return F.flatten(F.transform(blocks, turns))
 
 
+def masked_text(formatted: Column, loss_runs: Column) -> Column:
+    """The text under the loss mask, as it was before formatting."""
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<at: int, size: int>>").alias("learnt"))
+    walked = F.aggregate(loss_runs, start, lambda done, run: F.struct(
+        (done.at + run.skip + run.learn + run.then_skip).alias("at"),
+        F.when(run.learn > 0, F.concat(done.learnt, F.array(F.struct((done.at + run.skip).alias("at"), run.learn.alias("size")))))
+        .otherwise(done.learnt).alias("learnt")))
+    return F.array_join(F.transform(walked.learnt, lambda part: unescape(F.substring(formatted, part.at, part["size"]))), "")
+
+
 def chat_digests(turns: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Format ``turns``, read them back from the result, and return counts and digests of what came back."""
-    chats = format_chats(turns, conversation).withColumn("_back", parse_chat(F.col("formatted")))
+    """Format ``turns``, read them back from the result, and return counts and digests of what came back.
+
+    The loss columns are those of the text under the mask.
+    """
+    chats = (format_chats(turns, conversation).withColumn("_back", parse_chat(F.col("formatted")))
+             .withColumn("_learnt", masked_text(F.col("formatted"), F.col("loss_runs"))))
     said = F.array_join(F.transform("_back", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("_back", lambda t: t.role == "assistant"), lambda t: t.text), "")
     return chats.select(
         conversation, F.size("_back").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+        F.length("_learnt").cast("long").alias("loss_chars"), F.sha2("_learnt", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

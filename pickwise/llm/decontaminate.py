@@ -2,7 +2,9 @@
 
 The words of a shard of documents are put into a suffix array; every suffix of every benchmark item is
 then binary-searched in it, which yields each verbatim match with its place.  A match is a run of at
-least ``window`` words that an item and a document share, or a whole item of fewer words.
+least ``window`` words that an item and a document share, or a whole item of fewer words.  Where an item
+repeats a window, a match may go on from any of its copies, so repeated words never make more matches than
+the document has words.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z as a-z, compared by 64-bit
 hashes.  Null and empty texts have no words: such documents are clean and such items match nothing.
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.llm.columns import packed, unused_name
 from pickwise.llm.stored import stored
 from pickwise.llm.text import WORD_BYTES, hashes, pieces, spans
 from pickwise.session import ship_package
@@ -89,12 +92,13 @@ def _bound(order: np.ndarray, ids: np.ndarray, offset: int, low: np.ndarray, hig
     return low
 
 
-def search(suffixes: Suffixes, words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """All places where a suffix's required words stand: (suffix, word) pairs.
+def search(suffixes: Suffixes, words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All places where a suffix's required words stand: (suffix, word, whether its item repeats those words).
 
+    Of suffixes of one item whose required words are equal, only the first is listed.
     ``words`` are the shard's word hashes and ``first`` the first word of each document and the end.
     """
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     if not len(words) or not len(suffixes.starts):
         return none
     known, ids = np.unique(words, return_inverse=True)
@@ -121,10 +125,16 @@ def search(suffixes: Suffixes, words: np.ndarray, first: np.ndarray, window: int
         live, low, high = live[kept], low[kept], high[kept]
     if not len(live):
         return none
+    # Equal words have the same range in the array.
+    by = np.lexsort((live, low, suffixes.items[live]))
+    item, low, high, live = suffixes.items[live[by]], low[by], high[by], live[by]
+    begin = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (low[1:] != low[:-1])))
+    repeated = np.diff(np.append(begin, len(live))) > 1
+    low, high, live = low[begin], high[begin], live[begin]
     counts = high - low
     suffix = np.repeat(live, counts)
     at = order[np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())]
-    return suffix, np.searchsorted(place, at)
+    return suffix, np.searchsorted(place, at), np.repeat(repeated, counts)
 
 
 _MATCHES = "struct<n_words: bigint, matches: array<struct<item: string, start: bigint, words: bigint>>>"
@@ -139,18 +149,18 @@ def _find(text: Column, shared, window: int) -> Column:
         out: list[dict] = []
         for row, words, first in _words(column, SHARD_BYTES):
             out += [{"n_words": n, "matches": []} for n in np.diff(first).tolist()]
-            suffix, word = search(suffixes, words, first, window)
+            suffix, word, repeated = search(suffixes, words, first, window)
             if not len(suffix):
                 continue
             doc = np.searchsorted(first, word, "right") - 1
             item, length = suffixes.items[suffix], suffixes.lengths[suffix]
             # Windows that follow each other in both texts belong to one longer match.
             shift = word - suffixes.starts[suffix]
-            by = np.lexsort((word, shift, item, doc))
-            doc, item, length, shift, word = (x[by] for x in (doc, item, length, shift, word))
+            by = np.lexsort((word, item, doc))
+            doc, item, length, shift, word, repeated = (x[by] for x in (doc, item, length, shift, word, repeated))
             new = np.ones(len(by), bool)
-            new[1:] = ((doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (shift[1:] != shift[:-1])
-                       | (word[1:] != word[:-1] + 1))
+            new[1:] = ((doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (word[1:] != word[:-1] + 1)
+                       | ((shift[1:] != shift[:-1]) & ~repeated[1:] & ~repeated[:-1]))
             begin = np.flatnonzero(new)
             end = np.append(begin[1:], len(by)) - 1
             for i, j in zip(begin, end):
@@ -171,7 +181,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     do, with a null ``item``.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("text is not null")
+    found = unused_name(docs, "found")
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_CHARS))
     out = docs.withColumns({"n_words": F.lit(0).cast("long"),
@@ -180,12 +191,12 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         if begin:  # so that no worker holds the items of more than one pass
             out = stored(out, "contamination")
         for block in range(begin, min(blocks, begin + BLOCKS_A_PASS)):
-            rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+            rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
             suffixes = item_suffixes(rows["item"].to_pylist(), rows["text"].combine_chunks(), window)
             shared = docs.sparkSession.sparkContext.broadcast(suffixes)  # one block of bounded size
-            out = (out.withColumn("_found", _find(F.col(text), shared, window))
-                   .withColumns({"n_words": F.col("_found.n_words"), "matches": F.concat("matches", "_found.matches")})
-                   .drop("_found"))
+            out = (out.withColumn(found, _find(F.col(text), shared, window))
+                   .withColumns({"n_words": F.col(f"{found}.n_words"), "matches": F.concat("matches", f"{found}.matches")})
+                   .drop(found))
     return out.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -199,6 +210,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a passage of a benchmark item."""
-    return mark_contamination(docs, benchmark, window=window).where(~F.col("contaminated")).select(*docs.columns)
+def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, shortest: int = 8) -> DataFrame:
+    """``docs`` without the documents that hold a passage of a benchmark item.
+
+    Matches of fewer than ``shortest`` words, which only items that short have, don't count: such words stand in
+    clean texts too.
+    """
+    marked = mark_contamination(packed(docs, "text"), benchmark, window=window)
+    return marked.where(~F.exists("matches", lambda m: m.words >= shortest)).select("packed.*")

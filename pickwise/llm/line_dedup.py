@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.llm.columns import unused_name
 from pickwise.llm.stored import remove_stored, stored
 from pickwise.llm.text import byte_kinds, hashes, pieces, spans
 from pickwise.session import ship_package
@@ -172,17 +173,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         return pa.array(out, pa.string())
 
     # The cuts travel in columns whose names no input column has.
-    row, cut = (_unused(docs, name) for name in ("row", "cut"))
+    row, cut = (unused_name(docs, name) for name in ("row", "cut"))
     cuts = repeated_lines(docs, key, text, min_words).withColumnsRenamed({"row": row, "cut": cut})
     joined = docs.withColumn(row, row_id(key, text)).join(cuts, row, "left")
     whole = joined.where(F.col(cut).isNull()).withColumn("n_lines_cut", F.lit(0))
     changed = joined.where(F.col(cut).isNotNull()).withColumns({
         text: without(F.col(text), F.col(cut)), "n_lines_cut": F.size(cut)})
     return whole.unionByName(changed).select(*(c for c in docs.columns if c != "n_lines_cut"), "n_lines_cut")
-
-
-def _unused(docs: DataFrame, name: str) -> str:
-    taken = {c.lower() for c in docs.columns}
-    while name in taken:
-        name += "_"
-    return name

@@ -52,6 +52,12 @@ def test_chats_come_back_whole(spark):
         said = spark.createDataFrame([("".join(learnt),)], "t string").select(chat.unescape(F.col("t"))).first()[0]
         assert said == "".join(t for role, t in want if role == "assistant")
     assert got[1].formatted.count("<|turn|>") == 5
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in chat.chat_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect():
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == r.conv_id]
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (r.loss_chars, r.loss_sha256, r.formatted_chars) == (len(learnt), digest(learnt), len(got[r.conv_id].formatted))
 
 
 def test_archive_keeps_one_copy_of_long_payloads(spark):

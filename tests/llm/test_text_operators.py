@@ -152,6 +152,21 @@ def test_contamination_matches_brute_force(spark, monkeypatch, block_chars):
         assert (got[i].n_words, got[i].n_hit, got[i].n_items) == (len(words), len(hit), len(held))
 
 
+def test_repeated_words_make_one_match(spark):
+    docs = spark.createDataFrame([(1, "ka " * 300_000), (2, "x " + "ka lo " * 30 + "y")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "ka " * 2000), (2, "lo ka " * 20)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.mark_contamination(docs, items).collect()}
+    assert [tuple(m) for m in got[1].matches] == [("1", 0, 300_000)]
+    assert [tuple(m) for m in got[2].matches] == [("2", 1, 60)]
+
+
+def test_short_items_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "today we went", 5, "a"), (2, "a b c d e f g h i", 6, "b")], "doc_id long, text string, n_words int, found string")
+    items = spark.createDataFrame([(1, "Today"), (2, "b c d e f g h i")], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.decontaminate(docs, items).collect()] == [(1, "today we went", 5, "a")]
+    assert {r.contaminated for r in decontaminate.mark_contamination(docs, items).collect()} == {True}
+
+
 def test_token_ids_round_trip(spark, odd_docs):
     texts = ["a  b\n\nc ▁ \x00 é漢🙂", " lead", "trail ", "=" * 5000, "<s> </s>"]
     docs = odd_docs.unionByName(spark.createDataFrame([(20 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"), True)
