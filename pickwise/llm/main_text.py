@@ -1,7 +1,7 @@
 """The main text of web pages, by boosted trees over the elements of each page.
 
-Every element is described by its tag, the words of its class, id and role, its depth, the length and
-link share of the text below it, and how it compares with its siblings.  Trees trained on made-up layouts
+Every element is described by its tag, the words of its class, id and role, its depth, the length, place,
+punctuation and link share of the text below it, and how it compares with its siblings.  Trees trained on made-up layouts
 give the probabilities that it lies inside boilerplate and, if not, that it is boilerplate itself.  Labels
 are then chosen for the page as a whole: dropping an element drops all that lies in it, so what its contents
 look like counts for or against it.  Sums are made from the leaves up, the choice from the root down.
@@ -31,7 +31,7 @@ from pickwise.llm.page_layouts import random_page
 from pickwise.session import ship_package
 
 #: Made-up pages to train on, and pages whose elements are scored at a time.
-TRAINING_PAGES, PAGES_AT_ONCE = 1200, 64
+TRAINING_PAGES, PAGES_AT_ONCE = 3000, 64
 
 _BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
                     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th "
@@ -52,7 +52,7 @@ _WORDS = ["nav", "menu", "breadcrumb", "topbar", "tab", "pagina", "head", "mast"
           "widget", "related", "column", "trend", "recommend", "read", "cookie", "notice", "alert", "consent", "gdpr", "paywall",
           "newsletter", "subscribe", "popup", "ad", "ads", "advert", "sponsor", "promo", "banner", "comment", "response", "disqus",
           "discussion", "repl", "share", "social", "author", "tags", "search", "login", "content", "body", "article", "post", "entry",
-          "story", "main", "text"]
+          "story", "main", "text", "contentinfo", "complementary", "dialog", "icon", "row", "col", "container"]
 
 
 @dataclass
@@ -63,6 +63,8 @@ class Element:
     attributes: str
     chars: int = 0
     linked: int = 0
+    marks: int = 0
+    before: int = 0
     below: int = 0
     children: list[int] = field(default_factory=list)
 
@@ -142,19 +144,31 @@ def features(elements: list[Element], pieces: list[tuple[int, str | None]]) -> n
     for owner, text in pieces:
         if text and (size := len(text.strip())):
             elements[owner].chars += size
+            elements[owner].marks += text.count(",") + text.count(".")
             if elements[owner].tag == "a":
                 elements[owner].linked += size
     for e in reversed(elements[1:]):  # children come after their parents
         parent = elements[e.parent]
         parent.chars += e.chars
+        parent.marks += e.marks
         parent.linked += e.chars if e.tag == "a" else e.linked
         parent.below += e.below + 1
     total = max(1, elements[0].chars)
+    largest = [0] * len(elements)  # child of each element, in characters
+    for e in elements[1:]:
+        largest[e.parent] = max(largest[e.parent], e.chars)
+    for e in elements:  # text before an element: that before its parent and in its elder siblings
+        at = e.before
+        for child in e.children:
+            elements[child].before = at
+            at += elements[child].chars
     rows = []
     for e in elements:
         siblings = elements[e.parent].children if e.parent >= 0 else [0]
         numbers = [e.depth, math.log1p(e.chars), e.chars / total, e.linked / max(1, e.chars), e.chars / (1 + e.below),
-                   len(siblings), e.chars / max(1, elements[max(0, e.parent)].chars)]
+                   len(siblings), e.chars / max(1, elements[max(0, e.parent)].chars),
+                   e.before / total, e.marks / max(1, e.chars), e.chars / max(1, largest[max(0, e.parent)]),
+                   elements[max(0, e.parent)].chars / total]
         rows.append((numbers, e.tag, e.attributes.removesuffix(" data-drop")))
     return np.array([numbers + _named(tag, attributes) for numbers, tag, attributes in rows], np.float32)
 
@@ -189,7 +203,7 @@ def kept_elements(elements: list[Element], logits: np.ndarray, inside: np.ndarra
     """The likeliest labels of the whole page, in which every kept element lies in kept ones.
 
     ``logits`` are the log-odds that an element is boilerplate if its parent is kept, ``inside`` those that
-    it lies inside boilerplate.
+    it lies inside boilerplate.  The page itself is always kept.
     """
     outside = -np.logaddexp(0, inside)
     drop = (outside - np.logaddexp(0, -logits)).tolist()
@@ -203,7 +217,7 @@ def kept_elements(elements: list[Element], logits: np.ndarray, inside: np.ndarra
             within[parent] += within[i]
     kept = [True] * len(elements)
     for i, e in enumerate(elements[1:], 1):
-        kept[i] = kept[e.parent] and keep[i] >= drop[i]
+        kept[i] = kept[e.parent] and (keep[i] >= drop[i] or e.tag in ("html", "body"))
     return kept
 
 
