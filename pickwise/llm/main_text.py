@@ -177,7 +177,7 @@ def features(elements: list[Element], pieces: list[tuple[int, str | None]]) -> n
 def _named(tag: str, attributes: str) -> list[float]:
     tokens = re.findall(r"[a-z]+", attributes)
     # Short words must stand alone, others may begin a longer one.
-    return [float(tag == t) for t in _TAGS] + [
+    return [float(bool(tokens))] + [float(tag == t) for t in _TAGS] + [
         float(any(t == w if len(w) < 4 else t.startswith(w) for t in tokens)) for w in _WORDS]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pickwise.llm import chat, main_text, top_k, warc
 from pickwise.llm.page_layouts import random_page
+from tests.llm.written_pages import PAGES
 
 
 def test_top_k_matches_brute_force(spark, monkeypatch):
@@ -130,6 +131,12 @@ def test_main_text_of_unseen_layouts(spark):
     assert np.mean([got[i] == truth(p) for i, p in enumerate(marked)]) > 0.88
 
 
+def test_main_text_of_pages_written_by_hand():
+    got = main_text.main_texts([page for page, _ in PAGES.values()], main_text.boilerplate_model())
+    assert all(got)
+    assert np.mean([text == want for text, (_, want) in zip(got, PAGES.values())]) >= 0.9
+
+
 def test_contents_decide_about_a_doubtful_wrapper():
     elements, _ = main_text.parse("<div><p>one</p><p>two</p></div>")
     for e in elements:
