@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm import decontaminate, line_dedup, piece_codec, quality, simhash
+from pickwise.llm.columns import packed
 from pickwise.llm.stored import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.score_quality(docs, labels).where("predicted = 1").select(*docs.columns)
+    return quality.score_quality(packed(docs, "doc_id", "text"), labels).where("predicted = 1").select("packed.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
