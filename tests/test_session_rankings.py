@@ -28,3 +28,11 @@ def test_session_rankings_equal_plain_join(spark, spark_session_for_props, monke
 def test_no_sessions(spark, spark_session_for_props):
     none = spark.createDataFrame([], "session_id long, seq long, role string, hero string")
     assert chains.chain_pick_counts(spark_session_for_props["rows"], none).count() == 0
+
+
+def test_states_leave_the_walk_ranked(spark, spark_session_for_props):
+    """Heroes are ranked within their state: no rows of single heroes are sorted or shuffled afterwards."""
+    classified = spark.createDataFrame([(1, 1, "ally", "a"), (1, 2, "enemy", "f")], "session_id long, seq long, role string, hero string")
+    plan = chains.chain_pick_counts(spark_session_for_props["rows"], classified)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("MapInArrow")]
+    assert "Window" not in above and "Aggregate" not in above and "Repartition" not in above
