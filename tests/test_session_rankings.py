@@ -1,8 +1,12 @@
 """Rankings of all states of the picks-tool sessions equal the plain join of states and matches."""
 
+import datetime
+
 import pytest
 
 from pickwise.operators import chains, drafts, picks
+from pickwise.plans import jobs
+from pickwise.sources.tables import PICK_LOG
 
 
 @pytest.mark.parametrize("matches_a_piece, matches_a_block", [(1 << 16, 1 << 20), (1, 2)])
@@ -36,3 +40,19 @@ def test_states_leave_the_walk_ranked(spark, spark_session_for_props):
     plan = chains.chain_pick_counts(spark_session_for_props["rows"], classified)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("MapInArrow")]
     assert "Window" not in above and "Aggregate" not in above and "Repartition" not in above
+
+
+@pytest.fixture()
+def tables(spark, spark_session_for_props, tmp_path):
+    spark_session_for_props["rows"].write.parquet(str(tmp_path / "match_heroes.parquet"))
+    tokens = ["+a", "-f", "b", "xnobody", "-l", "+F"]  # made-up lines
+    lines = [(s, 10 * s + k, "picks", t, datetime.datetime(2025, 1, 1)) for s in (1, 2) for k, t in enumerate(tokens[::s])]
+    spark.createDataFrame(lines, PICK_LOG).write.parquet(str(tmp_path / "pick_log.parquet"))
+    return str(tmp_path)
+
+
+def test_estimate_from_all_matches_is_exact(spark, tables):
+    got = jobs.approx_pick_counts_by_draft(spark, tables, percent=100)
+    want = jobs.combo_session_rankings(spark, tables)
+    assert (sorted((r.allies, r.enemies, r.hero, r.wins_est) for r in got.collect())
+            == sorted((r.allies, r.enemies, r.hero, r.wins) for r in want.collect()) != [])
