@@ -56,3 +56,12 @@ def test_estimate_from_all_matches_is_exact(spark, tables):
     want = jobs.combo_session_rankings(spark, tables)
     assert (sorted((r.allies, r.enemies, r.hero, r.wins_est) for r in got.collect())
             == sorted((r.allies, r.enemies, r.hero, r.wins) for r in want.collect()) != [])
+
+
+def test_literal_rankings_equal_plain_join(spark, tables):
+    """Unknown words become enemies that no match has."""
+    lists = jobs.draft_lists_literal(spark, tables)
+    want = picks.pick_counts_by_draft(spark.read.parquet(tables + "/match_heroes.parquet"), lists)
+    got = jobs.combo_session_rankings_literal(spark, tables).collect()
+    assert any("nobody" in r.enemies for r in got)
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
