@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pickwise.functions.lists import clean_list
 from pickwise.functions.ranking import rank_rows
 
+#: Match rows that one task joins or sorts, about.
+ROWS_A_TASK = 2_000_000
+
+
 def won():
     """The row's side won."""
     return F.col("radiant_win") == F.col("radiant_team")
@@ -59,8 +63,12 @@ def side_aware_picks(rows: DataFrame, allies: Iterable[str | None],
     the few rows naming a listed hero; they are joined back to the match's rows on
     ``match_id``.  Gives ``(hero, games, wins, win_rate, rank)``, ranked by win rate,
     then games descending, then hero.
+
+    Rows are dealt by match to as many tasks as their number asks for, so a task's memory doesn't grow with the table.
     """
     a, e = clean_list(allies), clean_list(enemies)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_A_TASK + 1)
+    rows = rows.select("match_id", "hero", "radiant_team", "radiant_win").repartition(tasks, "match_id")
     flags = (rows.where(F.col("hero").isin(a + e))
              .groupBy("match_id").agg(
                  F.max(F.col("hero").isin(a) & F.col("radiant_team")).alias("ally_r"),
