@@ -41,6 +41,12 @@ def test_slope_is_zero_at_the_ratings(games):
     assert (got["z"].rating, got["z"].games, got["a"].games) == (0, 0, 7)
 
 
+def test_passes_read_many_matches_at_once(spark):
+    rows = spark.range(1000).selectExpr("id match_id", "id % 3 = 0 radiant_win", "explode(array(0, 1, 2)) code", "code = 0 radiant_team")
+    packed = ratings.usable_matches(rows).coalesce(1).mapInArrow(ratings.packed_matches, ratings.PACKED_SCHEMA).collect()
+    assert len(packed) == 1 and len(packed[0].y) == 1000 and sum(packed[0].y) == 334 and len(packed[0].sides) == 3000
+
+
 def test_no_matches_no_ratings(spark):
     assert ratings.hero_ratings(spark.createDataFrame([], MATCH_HEROES)).count() == 0
 
