@@ -1,7 +1,11 @@
 """Rankings of all states of the picks-tool sessions equal the plain join of states and matches."""
 
 import datetime
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from pickwise.operators import chains, drafts, picks
@@ -29,6 +33,30 @@ def test_session_rankings_equal_plain_join(spark, spark_session_for_props, monke
     assert sets(got) == sets(want) != []
 
 
+def test_steps_meet_the_matches_of_their_pick(monkeypatch):
+    """Matches of several pieces share bitmaps, also where the rows of a match disagree on its result."""
+    rng = np.random.default_rng(1)
+    rows = {(m, int(c), int(2 * c + (m % 3 == 0) ^ (m % 50 == 7 and c % 2)), bool(c % 3)) for m in range(600) for c in rng.choice(9, 4, replace=False)}
+    table = [pa.table({"piece": pa.array([piece] * len(some), pa.int32()), **{n: [r[k] for r in some] for k, n in enumerate(("match_id", "code", "pick", "won"))}})
+             for piece in range(3) for some in [[r for r in rows if r[0] % 3 == piece]]]
+    matches = pa.concat_tables(map(chains.matches_of_picks, table))
+    earlier = [[], [2], [2, 7, 11], [0, 3, 4, 16]]
+    steps = pa.table({"session_id": range(4), "step": pa.array(range(4), pa.int32()), "earlier": pa.array(earlier, pa.list_(pa.int32()))})
+    selected = {}
+    for m, _, pick, _ in rows:
+        selected.setdefault(m, set()).add(pick)
+    for matches_a_bitmap in (1, 100, 1 << 14):
+        monkeypatch.setattr(chains, "MATCHES_A_BITMAP", matches_a_bitmap)
+        for pick in (6, 13):
+            met = chains._Steps(steps, pick, 9)
+            for row in matches.filter(pc.equal(matches["pick"], pick)).drop_columns(["pick", "piece"]).to_pylist():
+                met.add(*row.values())
+            got = {(b["session_id"], c): g for batch in met.result() for b in batch.to_pylist() for c, g in zip(b["codes"], b["gains"])}
+            want = Counter((s, c) for s, before in enumerate(earlier) for m, c, _, won in rows
+                           if won and pick in selected[m] and not selected[m] & set(before))
+            assert got == want != {}
+
+
 def test_no_sessions(spark, spark_session_for_props):
     none = spark.createDataFrame([], "session_id long, seq long, role string, hero string")
     assert chains.chain_pick_counts(spark_session_for_props["rows"], none).count() == 0
