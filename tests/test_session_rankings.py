@@ -57,6 +57,15 @@ def test_steps_meet_the_matches_of_their_pick(monkeypatch):
             assert got == want != {}
 
 
+def test_wins_are_summed_for_many_steps_at_once():
+    rng = np.random.default_rng(2)
+    bits = rng.random((600, 3, 128)) < 0.7
+    sums = chains._Sums()
+    for words in np.packbits(bits, axis=2).view(np.uint64):
+        sums.add(words.copy())
+    assert (sums.total(slice(1, 3)) == bits.sum(axis=0)[1:]).all()
+
+
 def test_no_sessions(spark, spark_session_for_props):
     none = spark.createDataFrame([], "session_id long, seq long, role string, hero string")
     assert chains.chain_pick_counts(spark_session_for_props["rows"], none).count() == 0
