@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pickwise.llm import decontaminate, line_dedup, personal_data, piece_codec, quality, simhash
@@ -174,6 +175,15 @@ def test_token_ids_round_trip(spark, odd_docs):
     assert len(got) == docs.count() and all(r.restored for r in got)
 
 
+def test_many_lists_are_decoded_as_one_by_one():
+    """Also ids whose bytes are no characters, and parts of a column."""
+    pieces = piece_codec.Pieces({" a": (-1.0, 0)}, [b" a", "é".encode(), b"\xc3", b""], None, 3)
+    for lists in ([[0, 1], None, [], [0, 0, 3]], [[0, 2], [0], None], [None, []], []):
+        column = pa.array([[1], *lists], pa.list_(pa.int32()))[1:]
+        want = [None if ids is None else piece_codec.decode(np.array(ids, int), pieces) for ids in lists]
+        assert piece_codec.decode_all(column, pieces).to_pylist() == want
+
+
 def test_streaming_search_finds_the_best_segmentation():
     rng = random.Random(6)
     pieces = piece_codec.Pieces({p: (-rng.random() * 3 - 1, i) for i, p in enumerate(["a", "b", "ab", "ba", "aba", "bb", "aabb", "babab"])},
